@@ -41,7 +41,7 @@ def hospital_raw(spark: SparkSession, source_dir: str, entity: str, day: date |
     e = hospital_entity(entity)
     store = replay.store_for(spark, source_dir, SHARED)
     day = day or _last_day(spark, source_dir, store)
-    replay.replay_hospital(spark, source_dir, store, entities=(e,), through=day)
+    replay.replay_hospital(spark, source_dir, store, through=day)
     df = store.read(steps.RAW, e.name, as_of=load_context(day).tag)
     return df if df is not None else spark.createDataFrame([], e.raw_schema)
 
@@ -70,7 +70,7 @@ def hospital_raw_transactions(spark: SparkSession, source_dir: str, day: date |
 
 def hospital_stage(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     e = hospital_entity(entity)
-    store = hospital_warehouse(spark, source_dir, entities=(e,))
+    store = hospital_warehouse(spark, source_dir)
     df = store.read(steps.STAGE, e.name)
     return df if df is not None else spark.createDataFrame([], e.raw_schema)
 
@@ -110,7 +110,7 @@ def hospital_stage_full_refresh(spark: SparkSession, source_dir: str, day: date
 
 def hospital_transaction_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every charge, versioned on status, payment method and amount."""
-    store = hospital_warehouse(spark, source_dir, entities=(CHARGES,))
+    store = hospital_warehouse(spark, source_dir)
     return steps.read_history(store, replay.HOSPITAL_HISTORY)
 
 

@@ -85,8 +85,21 @@ class Progress:
         return [date.fromisoformat(d) for d in rec["days"]]
 
 
+_PROGRESS: dict[tuple[str, str], Progress] = {}
+_PROGRESS_LOCK = threading.Lock()
+
+
+def progress_for(store: TableStore, domain: str) -> Progress:
+    """The progress records of a warehouse, read once per process."""
+    with _PROGRESS_LOCK:
+        key = (store.root, domain)
+        if key not in _PROGRESS:
+            _PROGRESS[key] = Progress(store, domain)
+        return _PROGRESS[key]
+
+
 def domain_days(spark: SparkSession, source_dir: str, store: TableStore, domain: str, tables: list[str]) -> list[date]:
-    return Progress(store, domain).days(lambda: extract_span(spark, source_dir, tables))
+    return progress_for(store, domain).days(lambda: extract_span(spark, source_dir, tables))
 
 
 def _run_parallel(fn: Callable, items: Iterable, parallel: bool) -> list:
@@ -152,7 +165,7 @@ def replay_retail(
 ) -> list[dict]:
     """Run (or resume) the retail daily runs up to and including ``through``."""
     configure_session(spark)
-    progress = Progress(store, "retail")
+    progress = progress_for(store, "retail")
     days = domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
     for day in days:
         if through is not None and day > through:
@@ -226,7 +239,7 @@ def replay_hospital(
 ) -> list[dict]:
     """Run (or resume) the hospital daily runs and charge snapshots up to ``through``."""
     configure_session(spark)
-    progress = Progress(store, "hospital")
+    progress = progress_for(store, "hospital")
     days = domain_days(spark, source_dir, store, "hospital", [e.source for e in HOSPITAL])
     for day in days:
         if through is not None and day > through:
@@ -272,7 +285,7 @@ def hospital_snapshot_step(store: TableStore, day: date) -> int | None:
 
 def replay_retail_history(store: TableStore, entity: RetailEntity, days: list[date]) -> None:
     """Snapshot a retail stage table after each day's stage run, from its retained versions."""
-    progress = Progress(store, "retail")
+    progress = progress_for(store, "retail")
     name = f"{entity.name}_history"
     for day in days:
         key = f"{day}_{name}"
@@ -289,8 +302,17 @@ def replay_retail_history(store: TableStore, entity: RetailEntity, days: list[da
 
 # -- shared environments -----------------------------------------------------
 
+_STORES: dict[str, TableStore] = {}
+
+
 def store_for(spark: SparkSession, source_dir: str, scenario: str) -> TableStore:
-    return TableStore(spark, warehouse_root(spark, source_dir, scenario))
+    """The warehouse of one scenario over ``source_dir``; one instance per process and root."""
+    root = warehouse_root(spark, source_dir, scenario)
+    with _PROGRESS_LOCK:
+        store = _STORES.get(root)
+        if store is None or store.spark is not spark:
+            store = _STORES[root] = TableStore(spark, root)
+        return store
 
 
 def run_log(spark: SparkSession, records: list[dict]) -> DataFrame:

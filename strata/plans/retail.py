@@ -49,7 +49,7 @@ def retail_raw(spark: SparkSession, source_dir: str, entity: str, day: date | No
     e = retail_entity(entity)
     store = replay.store_for(spark, source_dir, SHARED)
     day = day or _last_day(spark, source_dir, store)
-    replay.replay_retail(spark, source_dir, store, entities=(e,), through=day)
+    replay.replay_retail(spark, source_dir, store, through=day)
     df = store.read(steps.RAW, e.name, as_of=load_context(day).tag)
     return df if df is not None else spark.createDataFrame([], e.contract.schema)
 
@@ -89,7 +89,7 @@ def retail_raw_transactions(spark: SparkSession, source_dir: str, day: date | No
 def retail_stage(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     """The final stage table of ``entity`` after every daily file was loaded and merged."""
     e = retail_entity(entity)
-    store = retail_warehouse(spark, source_dir, entities=(e,))
+    store = retail_warehouse(spark, source_dir)
     df = store.read(steps.STAGE, e.name)
     return df if df is not None else spark.createDataFrame([], e.contract.schema)
 
@@ -127,7 +127,7 @@ def retail_stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame
 def retail_stage_as_of(spark: SparkSession, source_dir: str, day: date = date(2024, 3, 7)) -> DataFrame:
     """The orders stage table exactly as it stood after ``day``'s stage run."""
     store = replay.store_for(spark, source_dir, SHARED)
-    replay.replay_retail(spark, source_dir, store, entities=(ORDERS,), through=day)
+    replay.replay_retail(spark, source_dir, store, through=day)
     df = store.read(steps.STAGE, ORDERS.name, as_of=stage_context(day).tag)
     return df if df is not None else spark.createDataFrame([], ORDERS.contract.schema)
 
@@ -148,7 +148,7 @@ def retail_stage_full_refresh(spark: SparkSession, source_dir: str, day: date |
 
 def retail_history(spark: SparkSession, source_dir: str, entity: RetailEntity) -> DataFrame:
     """Type-2 history of a retail stage table, snapshot at 02:00 after each day's stage run."""
-    store = retail_warehouse(spark, source_dir, entities=(entity,))
+    store = retail_warehouse(spark, source_dir)
     days = replay.domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
     replay.replay_retail_history(store, entity, days)
     return steps.read_history(store, f"{entity.name}_history")
