@@ -162,8 +162,13 @@ def replay_retail(
     source_checks: bool = True,
     parallel: bool = True,
     full_refresh_day: date | None = None,
+    stop_before_stage: date | None = None,
 ) -> list[dict]:
-    """Run (or resume) the retail daily runs up to and including ``through``."""
+    """Run (or resume) the retail daily runs up to and including ``through``.
+
+    ``stop_before_stage`` ends the run after that day's raw loads, leaving its
+    stage runs for the caller.
+    """
     configure_session(spark)
     progress = progress_for(store, "retail")
     days = domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
@@ -187,6 +192,8 @@ def replay_retail(
                 frame = retail_source_check_frame(store).withColumn("extract_date", F.lit(day))
                 store.publish(frame, "quality", "retail_source_checks", tag, mode="append")
             progress.put(f"{day}_checks", {"day": day.isoformat()})
+        if day == stop_before_stage:
+            break
 
         def stage(e: RetailEntity) -> dict:
             res = retail_stage_step(store, e, day, full_refresh=(day == full_refresh_day))
@@ -236,8 +243,12 @@ def replay_hospital(
     snapshot: bool = True,
     parallel: bool = True,
     full_refresh_day: date | None = None,
+    stop_before_stage: date | None = None,
 ) -> list[dict]:
-    """Run (or resume) the hospital daily runs and charge snapshots up to ``through``."""
+    """Run (or resume) the hospital daily runs and charge snapshots up to ``through``.
+
+    ``stop_before_stage`` ends the run after that day's raw loads.
+    """
     configure_session(spark)
     progress = progress_for(store, "hospital")
     days = domain_days(spark, source_dir, store, "hospital", [e.source for e in HOSPITAL])
@@ -245,6 +256,12 @@ def replay_hospital(
         if through is not None and day > through:
             break
         todo = [e for e in entities if progress.get(f"{day}_{e.name}") is None]
+        if day == stop_before_stage:
+            for e in todo:
+                key = f"{day}_{e.name}_load"
+                if progress.get(key) is None:
+                    progress.put(key, hospital_load_step(spark, source_dir, store, e, day))
+            break
 
         def chain(e: HospitalEntity) -> dict:
             key = f"{day}_{e.name}_load"

@@ -18,9 +18,21 @@ from strata.context import day_range
 DAY = "extract_date"
 
 
+_SOURCES: dict[tuple[int, str], DataFrame] = {}
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """A source table by name from a folder of ``<table>.parquet`` datasets."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    """A source table by name from a folder of ``<table>.parquet`` datasets.
+
+    The lazy DataFrame is kept per session and path, so the many daily steps
+    over one source resolve its files and schema once.
+    """
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    key = (id(spark), path)
+    df = _SOURCES.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = _SOURCES[key] = spark.read.parquet(path)
+    return df
 
 
 def day_lines(extract: DataFrame, day: date) -> DataFrame:
