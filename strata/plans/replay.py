@@ -102,11 +102,12 @@ def domain_days(spark: SparkSession, source_dir: str, store: TableStore, domain:
     return progress_for(store, domain).days(lambda: extract_span(spark, source_dir, tables))
 
 
-def _run_parallel(fn: Callable, items: Iterable, parallel: bool) -> list:
+def _run_parallel(fn: Callable, items: Iterable, parallel: bool, workers: int = 8) -> list:
+    """Apply ``fn`` to independent items, submitting their Spark jobs concurrently."""
     items = list(items)
     if not parallel or len(items) <= 1:
         return [fn(i) for i in items]
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
         return list(pool.map(fn, items))
 
 
@@ -172,33 +173,44 @@ def replay_retail(
     configure_session(spark)
     progress = progress_for(store, "retail")
     days = domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
+    days = [d for d in days if through is None or d <= through]
+    all_entities = set(entities) == set(RETAIL)
+
+    # Raw loads depend on nothing but their own file, and each raw version is
+    # kept under its day's tag, so pending loads of every day run concurrently
+    # up front; each stage run below reads the raw table as loaded on its day.
+    def load(item: tuple[date, RetailEntity]) -> None:
+        day, e = item
+        key = f"{day}_{e.name}_load"
+        if progress.get(key) is None:
+            progress.put(key, retail_load_step(spark, source_dir, store, e, day))
+
+    pending = [
+        (d, e) for d in days for e in entities
+        if progress.get(f"{d}_{e.name}") is None and progress.get(f"{d}_{e.name}_load") is None
+    ]
+    _run_parallel(load, pending, parallel, workers=16)
+
+    def checks(day: date) -> None:
+        tag = load_context(day).tag
+        if not store.has_tag("quality", "retail_source_checks", tag):
+            frame = retail_source_check_frame(store, as_of=tag).withColumn("extract_date", F.lit(day))
+            store.publish(frame, "quality", "retail_source_checks", tag, mode="append")
+        progress.put(f"{day}_checks", {"day": day.isoformat()})
+
+    if source_checks and all_entities:
+        _run_parallel(checks, [d for d in days if progress.get(f"{d}_checks") is None], parallel, workers=8)
+
     for day in days:
-        if through is not None and day > through:
-            break
         todo = [e for e in entities if progress.get(f"{day}_{e.name}") is None]
-
-        def load(e: RetailEntity) -> tuple[RetailEntity, dict]:
-            key = f"{day}_{e.name}_load"
-            rec = progress.get(key)
-            if rec is None:
-                rec = retail_load_step(spark, source_dir, store, e, day)
-                progress.put(key, rec)
-            return e, rec
-
-        loads = dict((e.name, rec) for e, rec in _run_parallel(load, todo, parallel))
-        if source_checks and set(entities) == set(RETAIL) and progress.get(f"{day}_checks") is None:
-            tag = load_context(day).tag
-            if not store.has_tag("quality", "retail_source_checks", tag):
-                frame = retail_source_check_frame(store).withColumn("extract_date", F.lit(day))
-                store.publish(frame, "quality", "retail_source_checks", tag, mode="append")
-            progress.put(f"{day}_checks", {"day": day.isoformat()})
         if day == stop_before_stage:
             break
 
         def stage(e: RetailEntity) -> dict:
+            load_rec = progress.get(f"{day}_{e.name}_load")
             res = retail_stage_step(store, e, day, full_refresh=(day == full_refresh_day))
-            res.rows_loaded = loads[e.name]["rows_loaded"]
-            res.load_ok = loads[e.name]["load_ok"]
+            res.rows_loaded = load_rec["rows_loaded"]
+            res.load_ok = load_rec["load_ok"]
             rec = res.as_dict()
             progress.put(f"{day}_{e.name}", rec)
             return rec
@@ -252,25 +264,29 @@ def replay_hospital(
     configure_session(spark)
     progress = progress_for(store, "hospital")
     days = domain_days(spark, source_dir, store, "hospital", [e.source for e in HOSPITAL])
+    days = [d for d in days if through is None or d <= through]
+
+    def load(item: tuple[date, HospitalEntity]) -> None:
+        day, e = item
+        key = f"{day}_{e.name}_load"
+        if progress.get(key) is None:
+            progress.put(key, hospital_load_step(spark, source_dir, store, e, day))
+
+    # Loads of every pending day first (see replay_retail); stage runs follow in day order.
+    pending = [
+        (d, e) for d in days for e in entities
+        if progress.get(f"{d}_{e.name}") is None and progress.get(f"{d}_{e.name}_load") is None
+    ]
+    _run_parallel(load, pending, parallel, workers=16)
     for day in days:
-        if through is not None and day > through:
-            break
         todo = [e for e in entities if progress.get(f"{day}_{e.name}") is None]
         if day == stop_before_stage:
-            for e in todo:
-                key = f"{day}_{e.name}_load"
-                if progress.get(key) is None:
-                    progress.put(key, hospital_load_step(spark, source_dir, store, e, day))
             break
 
         def chain(e: HospitalEntity) -> dict:
-            key = f"{day}_{e.name}_load"
-            load = progress.get(key)
-            if load is None:
-                load = hospital_load_step(spark, source_dir, store, e, day)
-                progress.put(key, load)
+            load_rec = progress.get(f"{day}_{e.name}_load")
             res = hospital_stage_step(store, e, day, full_refresh=(day == full_refresh_day))
-            res.rows_loaded, res.load_ok = load["rows_loaded"], load["load_ok"]
+            res.rows_loaded, res.load_ok = load_rec["rows_loaded"], load_rec["load_ok"]
             rec = res.as_dict()
             progress.put(f"{day}_{e.name}", rec)
             return rec

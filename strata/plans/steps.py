@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.context import RunContext
+from strata.context import RunContext, load_context
 from strata.functions.convert import convert_sql
 from strata.functions.dates import normalize_day_first_sql
 from strata.functions.missing import empty_to_null_sql, null_tokens_sql, quote, sql_string
@@ -128,6 +128,13 @@ def _first_line(text: str) -> str:
 
 # -- stage runs --------------------------------------------------------------
 
+def _load_tag(day: date | None) -> str | None:
+    """The raw version a stage run of ``day`` reads: as loaded that day (or the latest)."""
+    if day is None:
+        return None
+    return load_context(day).tag
+
+
 def _mark(store: TableStore, layer: str, name: str, expr: Column):
     """Newest watermark of a table, from its commit records when recorded."""
     commits = store.current(layer, name)
@@ -179,7 +186,7 @@ def retail_stage_run(
     result = StepResult(entity.name, day)
     target_exists = store.exists(STAGE, entity.name)
     if batch is None:
-        raw = store.read(RAW, entity.name)
+        raw = store.read(RAW, entity.name, as_of=_load_tag(day))
         if raw is None:
             result.outcome, result.batch_rows = "empty", 0
             result.stage_rows = store.row_count(STAGE, entity.name) or 0
@@ -247,7 +254,7 @@ def hospital_stage_run(
     result = StepResult(entity.name, day)
     target = None if full_refresh else store.read(STAGE, entity.name)
     if batch is None:
-        raw = store.read(RAW, entity.name)
+        raw = store.read(RAW, entity.name, as_of=_load_tag(day))
         if raw is None:
             result.outcome, result.batch_rows = "replaced", 0
             result.stage_rows = store.row_count(STAGE, entity.name) or 0
