@@ -96,14 +96,21 @@ def hospital_stage_transactions(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def hospital_stage_full_refresh(spark: SparkSession, source_dir: str, day: date | None = None) -> DataFrame:
-    """Charges stage rebuilt from ``day``'s raw batch alone; a bad key keeps the previous stage."""
+    """Charges stage rebuilt from ``day``'s raw batch alone; a bad key keeps the previous stage.
+
+    Branches from the shared warehouse as it stood before ``day`` (no data is
+    copied) and runs that day's stage run as a full refresh.
+    """
     base = replay.store_for(spark, source_dir, SHARED)
     day = day or _last_day(spark, source_dir, base)
+    replay.replay_hospital(spark, source_dir, base, through=day)
     store = replay.store_for(spark, source_dir, f"hospital-full-refresh-{day}")
-    replay.replay_hospital(
-        spark, source_dir, store, entities=(CHARGES,), through=day, snapshot=False, full_refresh_day=day
-    )
-    return store.read(steps.STAGE, CHARGES.name)
+    before_day = load_context(day).tag
+    store.branch_from(base, steps.STAGE, CHARGES.name, as_of=before_day)
+    store.branch_from(base, steps.RAW, CHARGES.name, as_of=before_day)
+    replay.hospital_stage_step(store, CHARGES, day, full_refresh=True)
+    df = store.read(steps.STAGE, CHARGES.name)
+    return df if df is not None else spark.createDataFrame([], CHARGES.raw_schema)
 
 
 # -- history -----------------------------------------------------------------

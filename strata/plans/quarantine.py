@@ -42,8 +42,8 @@ def first_reason() -> F.Column:
     return reason
 
 
-def quarantine_day(spark: SparkSession, source_dir: str, store, entity: RetailEntity, day: date) -> dict:
-    """Set aside the day's offending lines, then load and merge the rest."""
+def quarantine_split(spark: SparkSession, source_dir: str, store, entity: RetailEntity, day: date) -> None:
+    """Set aside the day's offending lines and load the rest as that day's raw batch."""
     ctx = load_context(day)
     lines = read_source(spark, source_dir, entity.source).where(F.col(DAY) == F.lit(day))
     flagged = line_rule_flags(lines, entity).withColumn("reason", first_reason())
@@ -63,22 +63,30 @@ def quarantine_day(spark: SparkSession, source_dir: str, store, entity: RetailEn
     if not store.has_tag(steps.RAW, entity.name, ctx.tag):
         # Clean lines already carry NULLs for tokens and convert without failure.
         steps.publish_raw(store, entity.name, steps.retail_raw_frame(clean, entity, ctx), ctx)
-    result = replay.retail_stage_step(store, entity, day)
-    return result.as_dict()
 
 
 def retail_orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders staged line by line: the set-aside lines with the reason for each.
 
-    The merged stage table is a side output in the same warehouse.
+    Each day's split depends only on its own file, so all days are split
+    concurrently; the stage runs then follow in day order. The merged stage
+    table is a side output in the same warehouse.
     """
     store = replay.store_for(spark, source_dir, "retail-quarantine")
     progress = replay.progress_for(store, "quarantine")
     days = replay.domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
+
+    def split(day: date) -> None:
+        key = f"{day}_{ORDERS.name}_split"
+        if progress.get(key) is None:
+            quarantine_split(spark, source_dir, store, ORDERS, day)
+            progress.put(key, {"day": day.isoformat()})
+
+    replay.run_parallel(split, [d for d in days if progress.get(f"{d}_{ORDERS.name}") is None], True)
     for day in days:
         key = f"{day}_{ORDERS.name}"
         if progress.get(key) is None:
-            progress.put(key, quarantine_day(spark, source_dir, store, ORDERS, day))
+            progress.put(key, replay.retail_stage_step(store, ORDERS, day).as_dict())
     df = store.read("quality", f"{ORDERS.name}_quarantine")
     return df if df is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
 
@@ -111,27 +119,34 @@ def drift_trial(
 ) -> tuple[str, str, str, int]:
     """Run ``day``'s stage run with its raw batch passed through ``alter``.
 
-    Earlier days are replayed first in a warehouse of the trial's own, so each
-    trial starts from the same state. Returns (domain, variant, outcome,
-    stage rows afterwards), the outcome being ``applied`` or ``failed``.
+    Each trial branches from the shared warehouse as it stood before the day's
+    stage run (no data is copied), so every trial starts from the same state.
+    Returns (domain, variant, outcome, stage rows afterwards), the outcome being
+    ``applied`` or ``failed``.
     """
+    base = replay.store_for(spark, source_dir, domain)
     store = replay.store_for(spark, source_dir, f"drift-{domain}-{variant}-{day}")
+    before_day = load_context(day).tag
     if domain == "retail":
         entity = ORDERS
-        replay.replay_retail(spark, source_dir, store, entities=(entity,), through=day, source_checks=False,
-                             stop_before_stage=day)
-        batch = alter(store.read(steps.RAW, entity.name))
-        result = steps.retail_stage_run(store, entity, stage_context(day), day, batch=batch)
-        ok = result.outcome == "merged"
+        replay.replay_retail(spark, source_dir, base, through=day)
     elif domain == "hospital":
         entity = CHARGES
-        replay.replay_hospital(spark, source_dir, store, entities=(entity,), through=day, snapshot=False,
-                               stop_before_stage=day)
-        batch = alter(store.read(steps.RAW, entity.name))
-        result = steps.hospital_stage_run(store, entity, stage_context(day), day, batch=batch)
-        ok = result.outcome == "replaced"
+        replay.replay_hospital(spark, source_dir, base, through=day)
     else:
         raise ValueError(f"unknown domain {domain!r}")
+    # Start from the shared warehouse as it stood before the day's stage run.
+    store.branch_from(base, steps.STAGE, entity.name, as_of=before_day)
+    store.branch_from(base, steps.RAW, entity.name, as_of=before_day)
+    done = [c for c in store.commits(steps.STAGE, entity.name) if c.tag == stage_context(day).tag]
+    if done:
+        ok = True
+    else:
+        batch = alter(store.read(steps.RAW, entity.name))
+        if domain == "retail":
+            ok = steps.retail_stage_run(store, entity, stage_context(day), day, batch=batch).outcome == "merged"
+        else:
+            ok = steps.hospital_stage_run(store, entity, stage_context(day), day, batch=batch).outcome == "replaced"
     rows = store.row_count(steps.STAGE, entity.name) or 0
     return domain, variant, "applied" if ok else "failed", int(rows)
 

@@ -102,7 +102,7 @@ def domain_days(spark: SparkSession, source_dir: str, store: TableStore, domain:
     return progress_for(store, domain).days(lambda: extract_span(spark, source_dir, tables))
 
 
-def _run_parallel(fn: Callable, items: Iterable, parallel: bool, workers: int = 8) -> list:
+def run_parallel(fn: Callable, items: Iterable, parallel: bool, workers: int = 8) -> list:
     """Apply ``fn`` to independent items, submitting their Spark jobs concurrently."""
     items = list(items)
     if not parallel or len(items) <= 1:
@@ -163,13 +163,8 @@ def replay_retail(
     source_checks: bool = True,
     parallel: bool = True,
     full_refresh_day: date | None = None,
-    stop_before_stage: date | None = None,
 ) -> list[dict]:
-    """Run (or resume) the retail daily runs up to and including ``through``.
-
-    ``stop_before_stage`` ends the run after that day's raw loads, leaving its
-    stage runs for the caller.
-    """
+    """Run (or resume) the retail daily runs up to and including ``through``."""
     configure_session(spark)
     progress = progress_for(store, "retail")
     days = domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
@@ -189,7 +184,7 @@ def replay_retail(
         (d, e) for d in days for e in entities
         if progress.get(f"{d}_{e.name}") is None and progress.get(f"{d}_{e.name}_load") is None
     ]
-    _run_parallel(load, pending, parallel, workers=16)
+    run_parallel(load, pending, parallel, workers=16)
 
     def checks(day: date) -> None:
         tag = load_context(day).tag
@@ -199,12 +194,10 @@ def replay_retail(
         progress.put(f"{day}_checks", {"day": day.isoformat()})
 
     if source_checks and all_entities:
-        _run_parallel(checks, [d for d in days if progress.get(f"{d}_checks") is None], parallel, workers=8)
+        run_parallel(checks, [d for d in days if progress.get(f"{d}_checks") is None], parallel, workers=8)
 
     for day in days:
         todo = [e for e in entities if progress.get(f"{day}_{e.name}") is None]
-        if day == stop_before_stage:
-            break
 
         def stage(e: RetailEntity) -> dict:
             load_rec = progress.get(f"{day}_{e.name}_load")
@@ -215,7 +208,7 @@ def replay_retail(
             progress.put(f"{day}_{e.name}", rec)
             return rec
 
-        _run_parallel(stage, todo, parallel)
+        run_parallel(stage, todo, parallel)
     return [r for r in progress.records() if "outcome" in r]
 
 
@@ -255,12 +248,8 @@ def replay_hospital(
     snapshot: bool = True,
     parallel: bool = True,
     full_refresh_day: date | None = None,
-    stop_before_stage: date | None = None,
 ) -> list[dict]:
-    """Run (or resume) the hospital daily runs and charge snapshots up to ``through``.
-
-    ``stop_before_stage`` ends the run after that day's raw loads.
-    """
+    """Run (or resume) the hospital daily runs and charge snapshots up to ``through``."""
     configure_session(spark)
     progress = progress_for(store, "hospital")
     days = domain_days(spark, source_dir, store, "hospital", [e.source for e in HOSPITAL])
@@ -277,11 +266,9 @@ def replay_hospital(
         (d, e) for d in days for e in entities
         if progress.get(f"{d}_{e.name}") is None and progress.get(f"{d}_{e.name}_load") is None
     ]
-    _run_parallel(load, pending, parallel, workers=16)
+    run_parallel(load, pending, parallel, workers=16)
     for day in days:
         todo = [e for e in entities if progress.get(f"{day}_{e.name}") is None]
-        if day == stop_before_stage:
-            break
 
         def chain(e: HospitalEntity) -> dict:
             load_rec = progress.get(f"{day}_{e.name}_load")
@@ -291,7 +278,7 @@ def replay_hospital(
             progress.put(f"{day}_{e.name}", rec)
             return rec
 
-        _run_parallel(chain, todo, parallel)
+        run_parallel(chain, todo, parallel)
         if snapshot and CHARGES in entities and progress.get(f"{day}_{HOSPITAL_HISTORY}") is None:
             versions = hospital_snapshot_step(store, day)
             progress.put(

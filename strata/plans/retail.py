@@ -135,13 +135,21 @@ def retail_stage_as_of(spark: SparkSession, source_dir: str, day: date = date(20
 def retail_stage_full_refresh(spark: SparkSession, source_dir: str, day: date | None = None) -> DataFrame:
     """Orders stage rebuilt from ``day``'s raw batch alone (after the replay of earlier days).
 
-    The same contract and key rules apply; a failing batch leaves the previous stage.
+    The scenario branches from the shared warehouse (the stage as it stood
+    before ``day`` and the raw table as loaded on ``day``) without copying data,
+    then runs that day's stage run as a full refresh. The same contract and key
+    rules apply; a failing batch leaves the previous stage, which is returned.
     """
     base = replay.store_for(spark, source_dir, SHARED)
     day = day or _last_day(spark, source_dir, base)
+    replay.replay_retail(spark, source_dir, base, through=day)
     store = replay.store_for(spark, source_dir, f"retail-full-refresh-{day}")
-    replay.replay_retail(spark, source_dir, store, entities=(ORDERS,), through=day, full_refresh_day=day)
-    return store.read(steps.STAGE, ORDERS.name)
+    before_day = load_context(day).tag
+    store.branch_from(base, steps.STAGE, ORDERS.name, as_of=before_day)
+    store.branch_from(base, steps.RAW, ORDERS.name, as_of=before_day)
+    replay.retail_stage_step(store, ORDERS, day, full_refresh=True)
+    df = store.read(steps.STAGE, ORDERS.name)
+    return df if df is not None else spark.createDataFrame([], ORDERS.contract.schema)
 
 
 # -- history -----------------------------------------------------------------

@@ -126,6 +126,34 @@ class TableStore:
         self._fire("committed", layer, name, tag)
         return commit
 
+    def branch_from(self, other: "TableStore", layer: str, name: str, as_of: str | None = None) -> bool:
+        """Start this store's table from ``other``'s table as of a tag, without copying data.
+
+        The new commit records point at the other store's files, which are never
+        modified or removed by a store (versions are immutable), so the branch
+        stays valid while both evolve separately. Returns False when there is
+        nothing to branch from or this table already has versions.
+        """
+        if self.commits(layer, name):
+            return False
+        parts = other.current(layer, name, as_of)
+        if not parts:
+            return False
+        base = self.table_path(layer, name)
+        for c in parts:
+            record = {
+                "tag": c.tag,
+                "attempt": c.attempt,
+                "mode": c.mode,
+                "schema": c.schema.json(),
+                "stats": c.stats,
+                "path": c.path,
+            }
+            self.files.write_text(f"{base}/{COMMITS}/{c.tag}-{c.attempt}.json", json.dumps(record))
+            with self._lock:
+                self._load_commits(base).setdefault(f"{c.tag}-{c.attempt}.json", c)
+        return True
+
     # -- reading ------------------------------------------------------------
     def _load_commits(self, base: str) -> dict[str, Commit]:
         cached = self._commit_cache.get(base)
@@ -140,7 +168,7 @@ class TableStore:
                 rec["tag"],
                 rec["attempt"],
                 rec["mode"],
-                f"{base}/{DATA}/{rec['tag']}-{rec['attempt']}",
+                rec.get("path") or f"{base}/{DATA}/{rec['tag']}-{rec['attempt']}",
                 T.StructType.fromJson(json.loads(rec["schema"])),
                 rec.get("stats", {}),
             )

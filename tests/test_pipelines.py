@@ -1,7 +1,7 @@
 import glob
 import os
 import tempfile
-from datetime import date
+from datetime import date, datetime
 
 import duckdb
 import pytest
@@ -143,3 +143,32 @@ def test_connected_components_against_union_find(spark):
             ra, rb = find(ms[0]), find(m)
             parent[max(ra, rb)] = min(ra, rb)
     assert labels == {n: find(n) for n in parent}
+
+
+def test_branch_reads_other_store_without_copying(spark, scratch):
+    base = TableStore(spark, os.path.join(scratch, "base"))
+    base.publish(spark.createDataFrame([(1,)], "x int"), "stage", "t", "0001")
+    base.publish(spark.createDataFrame([(2,)], "x int"), "stage", "t", "0002")
+    branch = TableStore(spark, os.path.join(scratch, "branch"))
+    assert branch.branch_from(base, "stage", "t", as_of="0001")
+    branch.publish(spark.createDataFrame([(3,)], "x int"), "stage", "t", "0003")
+    assert [r.x for r in branch.read("stage", "t", as_of="0001").collect()] == [1]
+    assert [r.x for r in branch.read("stage", "t").collect()] == [3]
+    assert [r.x for r in base.read("stage", "t").collect()] == [2]
+    assert not os.path.exists(os.path.join(scratch, "branch", "stage", "t", "data", "0001"))
+
+
+def test_full_refresh_holds_exactly_the_day_batch(spark, small):
+    day = date(2024, 3, 14)
+    refreshed = retail.retail_stage_full_refresh(spark, small, day)
+    log = {(r.table_name, r.extract_date): r for r in retail.retail_daily_run(spark, small).collect()}
+    day_rec = log[("orders", day)]
+    if day_rec.outcome == "merged":
+        raw = retail.retail_raw_orders(spark, small, day)
+        assert refreshed.count() == raw.count()
+        stamps = refreshed.select("dw_created_date", "dw_modified_date", "run_id").distinct().collect()
+        one = datetime(2024, 3, 14, 1)
+        assert [tuple(r) for r in stamps] == [(one, one, "stage-2024-03-14")]
+    else:
+        before = retail.retail_stage_as_of(spark, small, date(2024, 3, 13))
+        assert canon(refreshed.collect()) == canon(before.collect())
