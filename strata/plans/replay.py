@@ -184,7 +184,7 @@ def replay_retail(
         (d, e) for d in days for e in entities
         if progress.get(f"{d}_{e.name}") is None and progress.get(f"{d}_{e.name}_load") is None
     ]
-    run_parallel(load, pending, parallel, workers=16)
+    load_pending(spark, source_dir, store, progress, pending, load, parallel)
 
     def checks(day: date) -> None:
         tag = load_context(day).tag
@@ -193,23 +193,59 @@ def replay_retail(
             store.publish(frame, "quality", "retail_source_checks", tag, mode="append")
         progress.put(f"{day}_checks", {"day": day.isoformat()})
 
+    def stage(e: RetailEntity, day: date) -> None:
+        load_rec = progress.get(f"{day}_{e.name}_load")
+        res = retail_stage_step(store, e, day, full_refresh=(day == full_refresh_day))
+        res.rows_loaded = load_rec["rows_loaded"]
+        res.load_ok = load_rec["load_ok"]
+        progress.put(f"{day}_{e.name}", res.as_dict())
+
+    # Each entity's stage runs go day by day; entities do not wait for each
+    # other, and the checks (which read only the raw versions) run alongside.
+    tasks = [_day_chain(lambda d, e=e: stage(e, d), [d for d in days if progress.get(f"{d}_{e.name}") is None])
+             for e in entities]
     if source_checks and all_entities:
-        run_parallel(checks, [d for d in days if progress.get(f"{d}_checks") is None], parallel, workers=8)
+        tasks.append(_day_chain(checks, [d for d in days if progress.get(f"{d}_checks") is None]))
+    run_parallel(lambda task: task(), tasks, parallel)
+    return [r for r in progress.records() if "outcome" in r]
 
-    for day in days:
-        todo = [e for e in entities if progress.get(f"{day}_{e.name}") is None]
 
-        def stage(e: RetailEntity) -> dict:
-            load_rec = progress.get(f"{day}_{e.name}_load")
-            res = retail_stage_step(store, e, day, full_refresh=(day == full_refresh_day))
-            res.rows_loaded = load_rec["rows_loaded"]
-            res.load_ok = load_rec["load_ok"]
-            rec = res.as_dict()
-            progress.put(f"{day}_{e.name}", rec)
-            return rec
-
-        run_parallel(stage, todo, parallel)
-    return [r for r in progress.records() if "outcome" in r]
+def load_pending(spark, source_dir, store, progress, pending, load_one, parallel: bool) -> None:
+    """Raw loads of pending (day, entity) pairs.
+
+    An entity with several pending days loads them in one pass (one scan and
+    one write, one version per day); a single day, or a serial run, loads day
+    by day. Entities load concurrently.
+    """
+    by_entity: dict = {}
+    for d, e in pending:
+        by_entity.setdefault(e, []).append(d)
+
+    def run(item) -> None:
+        e, days = item
+        if parallel and len(days) > 1:
+            for already in [d for d in days if store.has_tag(steps.RAW, e.name, load_context(d).tag)]:
+                load_one((already, e))
+            todo = [d for d in days if progress.get(f"{d}_{e.name}_load") is None]
+            if todo:
+                results = steps.load_days(store, e, read_source(spark, source_dir, e.source), todo)
+                for d in todo:
+                    progress.put(f"{d}_{e.name}_load", results[d])
+        else:
+            for d in days:
+                load_one((d, e))
+
+    run_parallel(run, list(by_entity.items()), parallel, workers=16)
+
+
+def _day_chain(step: Callable[[date], None], days: list[date]) -> Callable[[], None]:
+    """A task applying ``step`` to each day in order."""
+
+    def run() -> None:
+        for day in days:
+            step(day)
+
+    return run
 
 
 # -- hospital ----------------------------------------------------------------
@@ -266,20 +302,15 @@ def replay_hospital(
         (d, e) for d in days for e in entities
         if progress.get(f"{d}_{e.name}") is None and progress.get(f"{d}_{e.name}_load") is None
     ]
-    run_parallel(load, pending, parallel, workers=16)
-    for day in days:
-        todo = [e for e in entities if progress.get(f"{day}_{e.name}") is None]
+    load_pending(spark, source_dir, store, progress, pending, load, parallel)
 
-        def chain(e: HospitalEntity) -> dict:
+    def stage(e: HospitalEntity, day: date) -> None:
+        if progress.get(f"{day}_{e.name}") is None:
             load_rec = progress.get(f"{day}_{e.name}_load")
             res = hospital_stage_step(store, e, day, full_refresh=(day == full_refresh_day))
             res.rows_loaded, res.load_ok = load_rec["rows_loaded"], load_rec["load_ok"]
-            rec = res.as_dict()
-            progress.put(f"{day}_{e.name}", rec)
-            return rec
-
-        run_parallel(chain, todo, parallel)
-        if snapshot and CHARGES in entities and progress.get(f"{day}_{HOSPITAL_HISTORY}") is None:
+            progress.put(f"{day}_{e.name}", res.as_dict())
+        if e == CHARGES and snapshot and progress.get(f"{day}_{HOSPITAL_HISTORY}") is None:
             versions = hospital_snapshot_step(store, day)
             progress.put(
                 f"{day}_{HOSPITAL_HISTORY}",
@@ -288,6 +319,11 @@ def replay_hospital(
                     "batch_rows": None, "outcome": "snapshot", "stage_rows": versions,
                 },
             )
+
+    # Entities run their days in order independently; the charge snapshot of a
+    # day follows that day's charge stage run in the same chain.
+    tasks = [_day_chain(lambda d, e=e: stage(e, d), days) for e in entities]
+    run_parallel(lambda task: task(), tasks, parallel)
     return [r for r in progress.records() if "outcome" in r]
 
 

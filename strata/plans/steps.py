@@ -64,7 +64,9 @@ def _fail_on_sql(flag: str, value: str, message: str, text: str) -> str:
     return f"(CASE WHEN {flag} THEN raise_error(concat({msg}, coalesce({text}, ''))) ELSE {value} END)"
 
 
-def retail_raw_frame(lines: DataFrame, entity: RetailEntity, ctx: RunContext) -> DataFrame:
+def retail_raw_frame(
+    lines: DataFrame, entity: RetailEntity, ctx: RunContext | None, day_source: DataFrame | None = None
+) -> DataFrame:
     """Typed raw rows of one batch of retail extract lines.
 
     Columns match by name: missing-value tokens become NULL, each column
@@ -74,6 +76,10 @@ def retail_raw_frame(lines: DataFrame, entity: RetailEntity, ctx: RunContext) ->
     columns replace any input columns of those names.
     """
     known = {f.name for f in entity.contract.fields}
+    if day_source is not None:
+        # Several days at once: audit values come from each line's own day.
+        lines = day_source
+        known = known | {"extract_date"}
     unknown = [c for c in lines.columns if c not in known]
     if unknown:
         raise C.ContractViolation(entity.name, [f"unknown column {c}" for c in unknown])
@@ -88,20 +94,97 @@ def retail_raw_frame(lines: DataFrame, entity: RetailEntity, ctx: RunContext) ->
             conv.failed, conv.value, f"{entity.name}.{f.name} cannot convert", text
         )
         exprs.append(f"{value} AS {quote(f.name)}")
+    if day_source is not None:
+        typed = lines.selectExpr(*exprs, "extract_date").withColumns(_day_audit("extract_date"))
+        return typed.select(*entity.contract.columns, _tag_of("extract_date").alias(TAG_COLUMN))
     return stamp_ingest_audit(lines.selectExpr(*exprs), ctx).select(*entity.contract.columns)
 
 
-def hospital_raw_frame(lines: DataFrame, entity: HospitalEntity, ctx: RunContext) -> DataFrame:
+def hospital_raw_frame(
+    lines: DataFrame, entity: HospitalEntity, ctx: RunContext | None, day_source: DataFrame | None = None
+) -> DataFrame:
     """Raw rows of one hospital file: text kept, empty strings NULL, dates ISO, a load stamp."""
+    if day_source is not None:
+        lines = day_source
     exprs = []
     for c in entity.columns:
         v = empty_to_null_sql(quote(c)) if c in lines.columns else "CAST(NULL AS string)"
         if c in entity.date_columns:
             v = normalize_day_first_sql(v)
         exprs.append(f"{v} AS {quote(c)}")
+    if day_source is not None:
+        # Several days at once: each line's load stamp is its own day's midnight, UTC.
+        stamp = F.concat(F.date_format("extract_date", "yyyy-MM-dd"), F.lit("T00:00:00Z")).cast("timestamp")
+        return lines.selectExpr(*exprs, "extract_date").select(
+            *entity.columns, stamp.alias("load_ts"), _tag_of("extract_date").alias(TAG_COLUMN)
+        )
     return stamp_load_ts(lines.selectExpr(*exprs), ctx)
 
 
+def _day_audit(day_col: str) -> dict:
+    """Raw audit columns derived from each row's file day (same values as a one-day load)."""
+    day_text = F.date_format(F.col(day_col), "yyyy-MM-dd")
+    when = F.col(day_col).cast("timestamp_ntz")
+    return {
+        "dw_created_date": when,
+        "dw_modified_date": when,
+        "dw_created_by": F.lit("ingest"),
+        "dw_modified_by": F.lit("ingest"),
+        "run_id": F.concat(F.lit("load-"), day_text),
+        "batch_id": F.concat(F.lit("batch-"), day_text),
+    }
+
+
+TAG_COLUMN = "__tag"
+
+
+def _tag_of(day_col: str) -> Column:
+    return F.date_format(F.col(day_col), "yyyyMMdd'T'000000")
+
+
+def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day_col: str = "extract_date") -> dict[date, dict]:
+    """Raw loads of several days of one entity in one pass, each published as its own version.
+
+    A grouped count first finds each day's lines and (retail) values that do not
+    convert; days with such values fail as a whole and keep nothing. The other
+    days are written in a single job partitioned by their load tag, and each day
+    gets its own commit record, as if loaded alone at its midnight run.
+    """
+    lines = lines.where(F.col(day_col).isin(*days))
+    retail = isinstance(entity, RetailEntity)
+    if retail:
+        failed_sql = []
+        for f in entity.business_fields:
+            if f.name in lines.columns:
+                conv = convert_sql(null_tokens_sql(quote(f.name)), f.dtype)
+                if conv.failed != "false":
+                    failed_sql.append(conv.failed)
+        failed = F.expr(" OR ".join(failed_sql)) if failed_sql else F.lit(False)
+        per_day = lines.groupBy(day_col).agg(F.count(F.lit(1)).alias("n"), F.count_if(failed).alias("bad")).collect()
+    else:
+        per_day = lines.groupBy(day_col).agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("bad")).collect()
+    counts = {r[day_col]: (int(r["n"]), int(r["bad"])) for r in per_day}
+    good = [d for d in days if counts.get(d, (0, 0))[1] == 0]
+    out = {}
+    for d in days:
+        if d not in good:
+            out[d] = {"load_ok": False, "rows_loaded": counts[d][0], "detail": f"{counts[d][1]} lines with values that do not convert"}
+    if good:
+        kept = lines.where(F.col(day_col).isin(*good))
+        if retail:
+            frame = retail_raw_frame(kept.drop(day_col), entity, None, day_source=kept)
+        else:
+            frame = hospital_raw_frame(kept.drop(day_col), entity, None, day_source=kept)
+        tags = {load_context(d).tag: d for d in good}
+        stats = {
+            t: {"rows": counts.get(d, (0, 0))[0], "batch_id": load_context(d).batch_id} for t, d in tags.items()
+        }
+        store.publish_many(frame, RAW, entity.name, TAG_COLUMN, list(tags), stats)
+        for t, d in tags.items():
+            out[d] = {"load_ok": True, "rows_loaded": counts.get(d, (0, 0))[0]}
+    return out
+
+
 def _is_load_failure(exc: BaseException) -> bool:
     return LOAD_FAILURE in str(exc)
 

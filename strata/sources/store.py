@@ -126,6 +126,53 @@ class TableStore:
         self._fire("committed", layer, name, tag)
         return commit
 
+    def publish_many(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        tag_column: str,
+        tags: list[str],
+        stats: dict[str, dict],
+    ) -> list[Commit]:
+        """Write several versions in one job, one per value of ``tag_column``.
+
+        The rows are written once, partitioned by tag; each tag then gets its
+        own commit record pointing at its partition (an empty folder for a tag
+        without rows), in tag order. Every version is published as if written
+        alone, but the input is scanned and the plan compiled only once.
+        """
+        attempt = uuid.uuid4().hex[:12]
+        base = self.table_path(layer, name)
+        data_path = f"{base}/{DATA}/many-{attempt}"
+        try:
+            df.write.mode("errorifexists").partitionBy(tag_column).parquet(data_path)
+        except BaseException:
+            self.files.delete_tree(data_path)
+            raise
+        schema = df.drop(tag_column).schema
+        commits = []
+        for tag in sorted(tags):
+            path = f"{data_path}/{tag_column}={tag}"
+            if not self.files.exists(path):
+                self.files.mkdirs(path)
+            self._fire("written", layer, name, tag)
+            record = {
+                "tag": tag,
+                "attempt": attempt,
+                "mode": "replace",
+                "schema": schema.json(),
+                "stats": stats.get(tag, {}),
+                "path": path,
+            }
+            self.files.write_text(f"{base}/{COMMITS}/{tag}-{attempt}.json", json.dumps(record))
+            commit = Commit(tag, attempt, "replace", path, schema, stats.get(tag, {}))
+            with self._lock:
+                self._load_commits(base).setdefault(f"{tag}-{attempt}.json", commit)
+            self._fire("committed", layer, name, tag)
+            commits.append(commit)
+        return commits
+
     def branch_from(self, other: "TableStore", layer: str, name: str, as_of: str | None = None) -> bool:
         """Start this store's table from ``other``'s table as of a tag, without copying data.
 

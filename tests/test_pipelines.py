@@ -172,3 +172,26 @@ def test_full_refresh_holds_exactly_the_day_batch(spark, small):
     else:
         before = retail.retail_stage_as_of(spark, small, date(2024, 3, 13))
         assert canon(refreshed.collect()) == canon(before.collect())
+
+
+def test_multi_day_load_equals_single_day_loads(spark, scratch):
+    cols = [f.name for f in ORDERS.business_fields]
+    # Made-up order lines over three days; the second day has a quantity that is not a number.
+    rows = [
+        ("o1", "p1", "c1", "2024-03-01 10:00:00", "2", "1.005", "NA", "PLACED", "card", "web", "valid", date(2024, 3, 1)),
+        ("o2", "p1", "c1", "2024-03-02 10:00:00", "two", "1.00", "2.00", "PLACED", "card", "web", "valid", date(2024, 3, 2)),
+        ("o3", "p2", None, "2024-03-03 11:00:00", "1", "3", "3", "SHIPPED", None, "app", "Valid", date(2024, 3, 3)),
+    ]
+    lines = spark.createDataFrame(rows, cols + ["extract_date"])
+    days = [date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 3)]
+    many = TableStore(spark, os.path.join(scratch, "many"))
+    results = steps.load_days(many, ORDERS, lines, days)
+    assert [results[d]["load_ok"] for d in days] == [True, False, True]
+    one = TableStore(spark, os.path.join(scratch, "one"))
+    for d in days:
+        day_lines = lines.where(F.col("extract_date") == d).drop("extract_date")
+        steps.publish_raw(one, "orders", steps.retail_raw_frame(day_lines, ORDERS, load_context(d)), load_context(d))
+    for d in days:
+        tag = load_context(d).tag
+        assert canon(many.read("raw", "orders", as_of=tag).collect()) == canon(one.read("raw", "orders", as_of=tag).collect())
+    assert [r.order_id for r in many.read("raw", "orders", as_of=load_context(days[1]).tag).collect()] == ["o1"]
