@@ -21,7 +21,9 @@ from strata.operators.contracts import SchemaDrift
 
 # Broadcast the batch only when its estimated size is at most this many bytes.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# Target size of the files a merge writes.
+# Target size of the files a merge writes. A target smaller than this is
+# merged by one shuffled join: two broadcast builds would cost more than
+# shuffling it.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -84,6 +86,12 @@ def _file_count(target_bytes: int | None, size: BatchSize | None) -> int | None:
     return max(1, math.ceil(total / TARGET_FILE_BYTES))
 
 
+def _use_broadcast(size: BatchSize | None, limit: int, target_bytes: int | None) -> bool:
+    if size is None or not size.broadcastable(limit):
+        return False
+    return target_bytes is None or target_bytes > TARGET_FILE_BYTES
+
+
 def _compact(df: DataFrame, files: int | None) -> DataFrame:
     """Bound the number of output files of a map-only plan without a shuffle."""
     return df.coalesce(files) if files else df
@@ -108,7 +116,7 @@ def merge_upsert(
         return batch
     cols = target.columns
     batch = batch.select(*cols)
-    if size is not None and size.broadcastable(broadcast_limit):
+    if _use_broadcast(size, broadcast_limit, target_bytes):
         keys = F.broadcast(batch.select(*key))
         untouched = target.join(keys, key, "left_anti")
         if preserve:
@@ -168,7 +176,7 @@ def delete_insert_upsert(
         return batch
     batch = batch.select(*target.columns)
     keys = batch.select(*key).where(_all_present(key))
-    if size is not None and size.broadcastable(broadcast_limit):
+    if _use_broadcast(size, broadcast_limit, target_bytes):
         keys = F.broadcast(keys)
         kept = target.join(keys, key, "left_anti")
         return _compact(kept.unionByName(batch), _file_count(target_bytes, size))

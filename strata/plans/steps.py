@@ -160,10 +160,11 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
                 if conv.failed != "false":
                     failed_sql.append(conv.failed)
         failed = F.expr(" OR ".join(failed_sql)) if failed_sql else F.lit(False)
-        per_day = lines.groupBy(day_col).agg(F.count(F.lit(1)).alias("n"), F.count_if(failed).alias("bad")).collect()
+        per_day = _day_rule_counts(lines, entity, failed, day_col)
     else:
         per_day = lines.groupBy(day_col).agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("bad")).collect()
     counts = {r[day_col]: (int(r["n"]), int(r["bad"])) for r in per_day}
+    rules = {r[day_col]: {k: int(r[k]) for k in RULE_COUNTS} for r in per_day if "rows" in r.asDict()}
     good = [d for d in days if counts.get(d, (0, 0))[1] == 0]
     out = {}
     for d in days:
@@ -177,7 +178,9 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
             frame = hospital_raw_frame(kept.drop(day_col), entity, None, day_source=kept)
         tags = {load_context(d).tag: d for d in good}
         stats = {
-            t: {"rows": counts.get(d, (0, 0))[0], "batch_id": load_context(d).batch_id} for t, d in tags.items()
+            t: {"rows": counts.get(d, (0, 0))[0], "batch_id": load_context(d).batch_id,
+                **({"violations": rules.get(d, _no_rows())} if retail else {})}
+            for t, d in tags.items()
         }
         store.publish_many(frame, RAW, entity.name, TAG_COLUMN, list(tags), stats)
         for t, d in tags.items():
@@ -185,6 +188,49 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
     return out
 
 
+RULE_COUNTS = ("rows", "key_bytes", "null_key", "repeated_key", "null_required", "too_long", "overflow")
+
+
+def _no_rows() -> dict:
+    return {k: 0 for k in RULE_COUNTS}
+
+
+def _day_rule_counts(lines: DataFrame, entity: RetailEntity, failed: Column, day_col: str) -> list:
+    """Per file day: lines, lines that do not convert, and the stage contract's rule counts.
+
+    Grouping first by (day, key) with partial aggregation, then by day, gives
+    in one job what a stage run of that day would otherwise count again.
+    Rules are evaluated on the token-nulled text, which is what the typed raw
+    columns hold for every text column.
+    """
+    key = entity.key
+    texts = [f"{null_tokens_sql(quote(f.name))} AS {quote(f.name)}" for f in entity.business_fields if f.name in lines.columns]
+    nulled = lines.select(day_col, failed.alias("__bad"), *[c for c in lines.columns if c != day_col]).selectExpr(
+        day_col, "__bad", *texts
+    )
+    text_contract = C.Contract(entity.contract.name, entity.business_fields, entity.contract.key)
+    flags = C.rule_flags_sql(text_contract)
+    per_key = nulled.selectExpr(
+        day_col, quote(key), "CASE WHEN __bad THEN 1 ELSE 0 END AS bad",
+        *[f"CASE WHEN {v} THEN 1 ELSE 0 END AS {k}" for k, v in flags.items() if k != "overflow"],
+    ).groupBy(day_col, key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"),
+        F.sum("null_required").alias("null_required"), F.sum("too_long").alias("too_long"),
+    )
+    key_null = F.col(key).isNull()
+    return per_key.groupBy(day_col).agg(
+        F.sum("n").alias("n"),
+        F.sum("bad").alias("bad"),
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.col(key))), F.lit(0)).alias("key_bytes"),
+        F.coalesce(F.sum(F.when(key_null, F.col("n"))), F.lit(0)).alias("null_key"),
+        F.count_if(~key_null & (F.col("n") > 1)).alias("repeated_key"),
+        F.sum("null_required").alias("null_required"),
+        F.sum("too_long").alias("too_long"),
+        F.lit(0).alias("overflow"),
+    ).collect()
+
+
 def _is_load_failure(exc: BaseException) -> bool:
     return LOAD_FAILURE in str(exc)
 
@@ -250,6 +296,21 @@ def _table_bytes(store: TableStore, layer: str, name: str) -> int | None:
     return total
 
 
+def _whole_version_counts(version, mark, take_all: bool) -> dict | None:
+    """Rule counts recorded with a raw version, when the batch is that whole version.
+
+    A raw version written by a load carries one stamp (its load instant), so
+    the incremental filter keeps all of it or none of it; the recorded counts
+    then describe the batch exactly and need not be computed again.
+    """
+    if version is None or "violations" not in version.stats or len(version.tag) != 15:
+        return None
+    stamp = f"{version.tag[0:4]}-{version.tag[4:6]}-{version.tag[6:8]} {version.tag[9:11]}:{version.tag[11:13]}:{version.tag[13:15]}"
+    if take_all or (mark is not None and stamp > str(mark)):
+        return dict(version.stats["violations"])
+    return {k: 0 for k in version.stats["violations"]}
+
+
 def retail_stage_run(
     store: TableStore,
     entity: RetailEntity,
@@ -268,24 +329,27 @@ def retail_stage_run(
     """
     result = StepResult(entity.name, day)
     target_exists = store.exists(STAGE, entity.name)
+    precomputed = None
     if batch is None:
         raw = store.read(RAW, entity.name, as_of=_load_tag(day))
         if raw is None:
             result.outcome, result.batch_rows = "empty", 0
             result.stage_rows = store.row_count(STAGE, entity.name) or 0
             return result
+        raw_version = store.latest(RAW, entity.name, as_of=_load_tag(day))
+        mark = None if (full_refresh or not target_exists) else _mark(store, STAGE, entity.name, retail_mark())
         if full_refresh or not target_exists:
             batch = raw
         else:
-            mark = _mark(store, STAGE, entity.name, retail_mark())
             mark_col = None if mark is None else F.lit(mark).cast("timestamp_ntz")
             batch = incremental_filter_strict(raw, mark_col, "dw_modified_date", True)
+        precomputed = _whole_version_counts(raw_version, mark, full_refresh or not target_exists)
     problems = C.schema_problems(batch, entity.contract)
     if problems:
         result.outcome, result.detail = "rejected", "; ".join(problems)
         result.stage_rows = store.row_count(STAGE, entity.name) or 0
         return result
-    counts = C.batch_violations(batch, entity.contract)
+    counts = precomputed if precomputed is not None else C.batch_violations(batch, entity.contract)
     result.batch_rows = counts["rows"]
     reasons = C.rejection_reasons(counts)
     if counts["rows"] == 0:
