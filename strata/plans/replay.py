@@ -154,7 +154,13 @@ def retail_source_check_frame(store: TableStore, as_of: str | None = None) -> Da
     return out
 
 
-def replay_retail(
+def replay_retail(spark: SparkSession, source_dir: str, store: TableStore, **options) -> list[dict]:
+    """Run (or resume) the retail daily runs; see ``_replay_retail`` for the options."""
+    with replay_lock(store, "retail"):
+        return _replay_retail(spark, source_dir, store, **options)
+
+
+def _replay_retail(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
@@ -275,7 +281,13 @@ def hospital_stage_step(store: TableStore, entity: HospitalEntity, day: date, fu
 HOSPITAL_HISTORY = "transaction_history"
 
 
-def replay_hospital(
+def replay_hospital(spark: SparkSession, source_dir: str, store: TableStore, **options) -> list[dict]:
+    """Run (or resume) the hospital daily runs and snapshots; see ``_replay_hospital``."""
+    with replay_lock(store, "hospital"):
+        return _replay_hospital(spark, source_dir, store, **options)
+
+
+def _replay_hospital(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
@@ -333,7 +345,7 @@ def hospital_snapshot_step(store: TableStore, day: date) -> int | None:
         return steps._history_rows(store, HOSPITAL_HISTORY)
     return steps.snapshot_run(
         store, CHARGES.name, HOSPITAL_HISTORY, CHARGES.key, list(CHARGES.history_checks), ctx,
-        stage_as_of=stage_context(day).tag,
+        stage_as_of=stage_context(day).tag, watermark=steps.hospital_watermark(),
     )
 
 
@@ -341,6 +353,11 @@ def hospital_snapshot_step(store: TableStore, day: date) -> int | None:
 
 def replay_retail_history(store: TableStore, entity: RetailEntity, days: list[date]) -> None:
     """Snapshot a retail stage table after each day's stage run, from its retained versions."""
+    with replay_lock(store, "retail"):
+        _replay_retail_history(store, entity, days)
+
+
+def _replay_retail_history(store: TableStore, entity: RetailEntity, days: list[date]) -> None:
     progress = progress_for(store, "retail")
     name = f"{entity.name}_history"
     for day in days:
@@ -351,7 +368,7 @@ def replay_retail_history(store: TableStore, entity: RetailEntity, days: list[da
         if not store.has_tag(steps.HISTORY, f"{name}_open", ctx.tag):
             steps.snapshot_run(
                 store, entity.name, name, entity.key, list(entity.history_checks), ctx,
-                stage_as_of=stage_context(day).tag,
+                stage_as_of=stage_context(day).tag, watermark=steps.retail_watermark(),
             )
         progress.put(key, {"table_name": name, "extract_date": day.isoformat()})
 
@@ -359,6 +376,13 @@ def replay_retail_history(store: TableStore, entity: RetailEntity, days: list[da
 # -- shared environments -----------------------------------------------------
 
 _STORES: dict[str, TableStore] = {}
+_REPLAY_LOCKS: dict[tuple[str, str], threading.RLock] = {}
+
+
+def replay_lock(store: TableStore, domain: str) -> threading.RLock:
+    """One lock per warehouse and domain: concurrent callers replay one at a time."""
+    with _PROGRESS_LOCK:
+        return _REPLAY_LOCKS.setdefault((store.root, domain), threading.RLock())
 
 
 def store_for(spark: SparkSession, source_dir: str, scenario: str) -> TableStore:

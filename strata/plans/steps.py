@@ -8,6 +8,7 @@ the run log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -452,6 +453,22 @@ def hospital_stage_run(
 
 # -- history -----------------------------------------------------------------
 
+@dataclass(frozen=True)
+class Watermark:
+    """How a stage table marks the rows each run wrote: a column and how its recorded mark reads back."""
+
+    column: str
+    literal: Callable[[object], Column]
+
+
+def retail_watermark() -> Watermark:
+    return Watermark("dw_modified_date", lambda m: F.lit(m).cast("timestamp_ntz"))
+
+
+def hospital_watermark() -> Watermark:
+    return Watermark("load_ts", lambda m: F.timestamp_micros(F.lit(int(m))))
+
+
 def snapshot_run(
     store: TableStore,
     stage_name: str,
@@ -460,25 +477,74 @@ def snapshot_run(
     check_cols: list[str],
     ctx: RunContext,
     stage_as_of: str | None = None,
+    watermark: Watermark | None = None,
+    broadcast_rows: int = 2_000_000,
 ) -> int | None:
     """Take a type-2 snapshot of a stage table; returns the number of versions after it.
 
     Closed versions are appended first, under the run's tag, then the open
     versions are replaced. A rerun with the same context finds the closed rows
     already committed and does not append them again.
+
+    After a snapshot the open versions hold the tracked values of every stage
+    row, so only stage rows written since then can differ. With ``watermark``
+    each open set records the stage watermark it reflects; the next snapshot
+    compares just the newer stage rows, keeps all other open versions through
+    an anti join (broadcast when the newer rows number at most
+    ``broadcast_rows``), and writes nothing when the stage has not moved.
     """
     stage = store.read(STAGE, stage_name, stage_as_of)
     if stage is None:
         return _history_rows(store, history_name)
     open_name, closed_name = f"{history_name}_open", f"{history_name}_closed"
+    stage_version = store.latest(STAGE, stage_name, stage_as_of)
+    stage_mark = stage_version.stats.get("mark") if stage_version is not None else None
+    open_commit = store.latest(HISTORY, open_name)
     open_versions = store.read(HISTORY, open_name)
-    snap = scd2_check_snapshot(open_versions, stage, key, check_cols, ctx)
-    if snap.closed is not None and not store.has_tag(HISTORY, closed_name, ctx.tag):
-        store.publish(snap.closed, HISTORY, closed_name, ctx.tag, mode="append", metrics={"rows": F.count(F.lit(1))})
-    store.publish(snap.opened, HISTORY, open_name, ctx.tag, metrics={"rows": F.count(F.lit(1))})
+    seen_mark = open_commit.stats.get("stage_mark") if open_commit is not None else None
+    extra = {"stage_mark": stage_mark} if watermark is not None and stage_mark is not None else None
+    if watermark is not None and open_versions is not None and seen_mark is not None and stage_mark is not None:
+        if stage_mark == seen_mark:
+            return _history_rows(store, history_name)
+        newer = stage.where(F.col(watermark.column) > watermark.literal(seen_mark))
+        bound = _rows_written_since(store, stage_name, stage_as_of, seen_mark)
+        keys = newer.select(key)
+        if bound is not None and bound <= broadcast_rows:
+            keys = F.broadcast(keys)
+        touched = open_versions.join(keys, key, "left_semi")
+        snap = scd2_check_snapshot(touched, newer, key, check_cols, ctx)
+        untouched = open_versions.join(keys, key, "left_anti")
+        opened = untouched.unionByName(snap.opened)
+        closed = snap.closed
+    else:
+        snap = scd2_check_snapshot(open_versions, stage, key, check_cols, ctx)
+        opened, closed = snap.opened, snap.closed
+    if closed is not None and not store.has_tag(HISTORY, closed_name, ctx.tag):
+        store.publish(closed, HISTORY, closed_name, ctx.tag, mode="append", metrics={"rows": F.count(F.lit(1))})
+    store.publish(opened, HISTORY, open_name, ctx.tag, metrics={"rows": F.count(F.lit(1))}, extra=extra)
     return _history_rows(store, history_name)
 
 
+def _rows_written_since(store: TableStore, stage_name: str, as_of: str | None, seen_mark) -> int | None:
+    """Upper bound on stage rows newer than ``seen_mark``: batch sizes of the later stage runs."""
+    total = 0
+    for c in store.commits(STAGE, stage_name):
+        if as_of is not None and c.tag > as_of:
+            continue
+        mark = c.stats.get("mark")
+        if mark is None or "batch_rows" not in c.stats:
+            return None
+        if _mark_after(mark, seen_mark):
+            total += int(c.stats["batch_rows"])
+    return total
+
+
+def _mark_after(mark, seen) -> bool:
+    if isinstance(mark, (int, float)) or isinstance(seen, (int, float)):
+        return int(mark) > int(seen)
+    return str(mark) > str(seen)
+
+
 def _history_rows(store: TableStore, history_name: str) -> int | None:
     o = store.row_count(HISTORY, f"{history_name}_open")
     c = store.row_count(HISTORY, f"{history_name}_closed")

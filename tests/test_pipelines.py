@@ -195,3 +195,27 @@ def test_multi_day_load_equals_single_day_loads(spark, scratch):
         tag = load_context(d).tag
         assert canon(many.read("raw", "orders", as_of=tag).collect()) == canon(one.read("raw", "orders", as_of=tag).collect())
     assert [r.order_id for r in many.read("raw", "orders", as_of=load_context(days[1]).tag).collect()] == ["o1"]
+
+
+@pytest.mark.parametrize("domain", ["retail", "hospital"])
+def test_incremental_snapshots_equal_full_comparison(spark, small, domain):
+    from strata.context import snapshot_context
+    from strata.plans.entities import CHARGES as charges, ORDERS as orders
+
+    if domain == "retail":
+        store = replay.store_for(spark, small, "retail")
+        replay.replay_retail(spark, small, store)
+        entity, checks, mark = orders, list(orders.history_checks), steps.retail_watermark()
+    else:
+        store = replay.store_for(spark, small, "hospital")
+        replay.replay_hospital(spark, small, store)
+        entity, checks, mark = charges, list(charges.history_checks), steps.hospital_watermark()
+    days = replay.domain_days(spark, small, store, domain, [])
+    for name, wm in ((f"{entity.name}_check_full", None), (f"{entity.name}_check_incr", mark)):
+        for day in days:
+            steps.snapshot_run(store, entity.name, name, entity.key, checks, snapshot_context(day),
+                               stage_as_of=stage_context(day).tag, watermark=wm)
+    full = steps.read_history(store, f"{entity.name}_check_full")
+    incr = steps.read_history(store, f"{entity.name}_check_incr")
+    assert canon(full.collect()) == canon(incr.collect())
+    assert full.where("valid_to IS NULL").groupBy(entity.key).count().where("count > 1").count() == 0
