@@ -118,7 +118,7 @@ def hospital_stage_full_refresh(spark: SparkSession, source_dir: str, day: date
 def hospital_transaction_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every charge, versioned on status, payment method and amount."""
     store = hospital_warehouse(spark, source_dir)
-    return steps.read_history(store, replay.HOSPITAL_HISTORY)
+    return steps.read_history(store, replay.HOSPITAL_HISTORY, stage_schema=CHARGES.raw_schema)
 
 
 def hospital_history_as_of(
@@ -220,4 +220,4 @@ def hospital_restart_after_stop(
     store.hooks.remove(hook)
     restarted = replay.store_for(spark, source_dir, scenario)
     replay.replay_hospital(spark, source_dir, restarted, entities=(CHARGES,))
-    return steps.read_history(restarted, replay.HOSPITAL_HISTORY)
+    return steps.read_history(restarted, replay.HOSPITAL_HISTORY, stage_schema=CHARGES.raw_schema)

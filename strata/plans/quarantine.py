@@ -94,7 +94,8 @@ def retail_orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders stage built by the quarantine run."""
     retail_orders_quarantine(spark, source_dir)
-    return replay.store_for(spark, source_dir, "retail-quarantine").read(steps.STAGE, ORDERS.name)
+    df = replay.store_for(spark, source_dir, "retail-quarantine").read(steps.STAGE, ORDERS.name)
+    return df if df is not None else spark.createDataFrame([], ORDERS.contract.schema)
 
 
 # -- schema drift trials -------------------------------------------------------

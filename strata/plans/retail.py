@@ -159,7 +159,7 @@ def retail_history(spark: SparkSession, source_dir: str, entity: RetailEntity) -
     store = retail_warehouse(spark, source_dir)
     days = replay.domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
     replay.replay_retail_history(store, entity, days)
-    return steps.read_history(store, f"{entity.name}_history")
+    return steps.read_history(store, f"{entity.name}_history", stage_schema=entity.contract.schema)
 
 
 def retail_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,7 +251,8 @@ def retail_restart_after_stop(
     store.hooks.remove(hook)
     restarted = replay.store_for(spark, source_dir, f"retail-restart-{stop_day}-{stop_point}")
     replay.replay_retail(spark, source_dir, restarted, entities=(ORDERS,))
-    return restarted.read(steps.STAGE, ORDERS.name)
+    df = restarted.read(steps.STAGE, ORDERS.name)
+    return df if df is not None else spark.createDataFrame([], ORDERS.contract.schema)
 
 
 def snapshot_tag(day: date) -> str:

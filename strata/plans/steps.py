@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.context import RunContext, load_context
 from strata.functions.convert import convert_sql
@@ -553,10 +554,28 @@ def _history_rows(store: TableStore, history_name: str) -> int | None:
     return (o or 0) + (c or 0)
 
 
-def read_history(store: TableStore, history_name: str, as_of: str | None = None) -> DataFrame | None:
-    """All versions of a history table: closed ones plus the open set."""
+def history_schema(stage_schema: T.StructType) -> T.StructType:
+    """A history table's columns: the stage columns, then version id, update time and validity."""
+    fields = list(stage_schema.fields) + [
+        T.StructField("scd_id", T.StringType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+    ]
+    return T.StructType(fields)
+
+
+def read_history(
+    store: TableStore, history_name: str, as_of: str | None = None, stage_schema: T.StructType | None = None
+) -> DataFrame | None:
+    """All versions of a history table: closed ones plus the open set.
+
+    Empty (with ``stage_schema``'s history columns) when no snapshot has run.
+    """
     o = store.read(HISTORY, f"{history_name}_open", as_of)
     c = store.read(HISTORY, f"{history_name}_closed", as_of)
+    if o is None and c is None and stage_schema is not None:
+        return store.spark.createDataFrame([], history_schema(stage_schema))
     if o is None:
         return c
     if c is None:

@@ -164,7 +164,7 @@ def stream_charges_history(
     configure_session(spark)
     stream = parquet_day_stream(spark, landing, list(CHARGES.columns))
     run_day_stream(spark, stream, checkpoint, hospital_day_handler(store), stop_after_day)
-    return steps.read_history(store, replay.HOSPITAL_HISTORY)
+    return steps.read_history(store, replay.HOSPITAL_HISTORY, stage_schema=CHARGES.raw_schema)
 
 
 # -- de-duplication ------------------------------------------------------------
