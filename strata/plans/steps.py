@@ -21,7 +21,7 @@ from strata.functions.convert import convert_sql
 from strata.functions.dates import normalize_day_first_sql
 from strata.functions.missing import empty_to_null_sql, null_tokens_sql, quote, sql_string
 from strata.operators import contracts as C
-from strata.operators.audit import AUDIT_COLUMNS, CREATION_COLUMNS, restamp_stage_audit, stamp_ingest_audit, stamp_load_ts
+from strata.operators.audit import CREATION_COLUMNS, restamp_stage_audit, stamp_ingest_audit, stamp_load_ts
 from strata.operators.history import scd2_check_snapshot
 from strata.operators.incremental import (
     batch_size,
@@ -55,10 +55,6 @@ class StepResult:
         return d
 
 
-class LoadFailed(RuntimeError):
-    """A value of the batch did not convert; the raw table keeps its old contents."""
-
-
 # -- raw loads ---------------------------------------------------------------
 
 def _fail_on_sql(flag: str, value: str, message: str, text: str) -> str:
@@ -582,6 +578,3 @@ def read_history(
         return o
     return c.unionByName(o)
 
-
-def audit_columns() -> tuple[str, ...]:
-    return AUDIT_COLUMNS
