@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,9 +160,10 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
         failed = F.expr(" OR ".join(failed_sql)) if failed_sql else F.lit(False)
         per_day = _day_rule_counts(lines, entity, failed, day_col)
     else:
-        per_day = lines.groupBy(day_col).agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("bad")).collect()
+        per_day = _day_key_counts(lines, entity.key, day_col)
     counts = {r[day_col]: (int(r["n"]), int(r["bad"])) for r in per_day}
-    rules = {r[day_col]: {k: int(r[k]) for k in RULE_COUNTS} for r in per_day if "rows" in r.asDict()}
+    names = RULE_COUNTS if retail else KEY_COUNTS
+    rules = {r[day_col]: {k: int(r[k]) for k in names} for r in per_day}
     good = [d for d in days if counts.get(d, (0, 0))[1] == 0]
     out = {}
     for d in days:
@@ -177,7 +178,7 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
         tags = {load_context(d).tag: d for d in good}
         stats = {
             t: {"rows": counts.get(d, (0, 0))[0], "batch_id": load_context(d).batch_id,
-                **({"violations": rules.get(d, _no_rows())} if retail else {})}
+                "violations": rules.get(d, {k: 0 for k in names})}
             for t, d in tags.items()
         }
         store.publish_many(frame, RAW, entity.name, TAG_COLUMN, list(tags), stats)
@@ -189,8 +190,25 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
 RULE_COUNTS = ("rows", "key_bytes", "null_key", "repeated_key", "null_required", "too_long", "overflow")
 
 
-def _no_rows() -> dict:
-    return {k: 0 for k in RULE_COUNTS}
+KEY_COUNTS = ("rows", "null_key", "repeated_key", "key_bytes")
+
+
+def _day_key_counts(lines: DataFrame, key: str, day_col: str) -> list:
+    """Per file day: lines, NULL keys and keys on several lines (one grouped job).
+
+    Keys are read as the raw layer stores them: an empty string is NULL.
+    """
+    keyed = lines.select(day_col, F.expr(empty_to_null_sql(quote(key))).alias(key))
+    per_key = keyed.groupBy(day_col, key).agg(F.count(F.lit(1)).alias("n"))
+    key_null = F.col(key).isNull()
+    return per_key.groupBy(day_col).agg(
+        F.sum("n").alias("n"),
+        F.lit(0).alias("bad"),
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(key_null, F.col("n"))), F.lit(0)).alias("null_key"),
+        F.count_if(~key_null & (F.col("n") > 1)).alias("repeated_key"),
+        F.coalesce(F.sum(F.octet_length(F.col(key))), F.lit(0)).alias("key_bytes"),
+    ).collect()
 
 
 def _day_rule_counts(lines: DataFrame, entity: RetailEntity, failed: Column, day_col: str) -> list:
@@ -309,6 +327,23 @@ def _whole_version_counts(version, mark, take_all: bool) -> dict | None:
     return {k: 0 for k in version.stats["violations"]}
 
 
+def _whole_version_keys(version, mark, take_all: bool) -> dict | None:
+    """Key counts recorded with a hospital raw version, when the batch is that whole version.
+
+    Every row of a loaded version carries the load instant, so a floor or a
+    watermark below it keeps the whole version (the floor of an empty stage is
+    1900-01-01, below any load) and one at or above it keeps nothing.
+    """
+    if version is None or "violations" not in version.stats or len(version.tag) != 15:
+        return None
+    t = version.tag
+    instant = datetime(int(t[0:4]), int(t[4:6]), int(t[6:8]), int(t[9:11]), int(t[11:13]), int(t[13:15]), tzinfo=timezone.utc)
+    micros = int(instant.timestamp()) * 1_000_000
+    if take_all or mark is None or micros > int(mark):
+        return dict(version.stats["violations"])
+    return {k: 0 for k in version.stats["violations"]}
+
+
 def retail_stage_run(
     store: TableStore,
     entity: RetailEntity,
@@ -398,19 +433,23 @@ def hospital_stage_run(
     """
     result = StepResult(entity.name, day)
     target = None if full_refresh else store.read(STAGE, entity.name)
+    precomputed = None
     if batch is None:
         raw = store.read(RAW, entity.name, as_of=_load_tag(day))
         if raw is None:
             result.outcome, result.batch_rows = "replaced", 0
             result.stage_rows = store.row_count(STAGE, entity.name) or 0
             return result
+        raw_version = store.latest(RAW, entity.name, as_of=_load_tag(day))
         if target is None:
             batch = raw
+            precomputed = _whole_version_keys(raw_version, None, True)
         else:
             mark = _mark(store, STAGE, entity.name, hospital_mark())
             mark_col = None if mark is None else F.timestamp_micros(F.lit(int(mark)))
             floor = F.lit("1900-01-01T00:00:00Z").cast("timestamp")
             batch = incremental_filter_floor(raw, mark_col, "load_ts", True, floor)
+            precomputed = _whole_version_keys(raw_version, mark, False)
     try:
         reference = target if target is not None else store.spark.createDataFrame([], entity.raw_schema)
         batch = upsert_schema_guard(reference, batch, "ignore")
@@ -418,7 +457,9 @@ def hospital_stage_run(
         result.outcome, result.detail = "rejected", str(exc)
         result.stage_rows = store.row_count(STAGE, entity.name) or 0
         return result
-    counts = C.key_problems(batch, [entity.key])
+    if precomputed is not None and set(batch.columns) != set(entity.raw_schema.fieldNames()):
+        precomputed = None
+    counts = precomputed if precomputed is not None else C.key_problems(batch, [entity.key])
     result.batch_rows = counts["rows"]
     if counts["null_key"] or counts["repeated_key"]:
         result.outcome, result.detail = "rejected", str({k: v for k, v in counts.items() if k != "rows" and v})
@@ -428,7 +469,7 @@ def hospital_stage_run(
     if counts["rows"] == 0 and not full_refresh and target is not None:
         result.stage_rows = store.row_count(STAGE, entity.name) or 0
         return result
-    size = batch_size(counts["rows"], counts["rows"] * 16)
+    size = batch_size(counts["rows"], counts.get("key_bytes", counts["rows"] * 16))
     replaced = delete_insert_upsert(
         target,
         batch,
