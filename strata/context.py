@@ -66,11 +66,13 @@ def day_range(first: date, last: date) -> list[date]:
 def configure_session(spark: SparkSession) -> None:
     """Settings the pipelines rely on.
 
+    Load stamps are UTC instants, so the session reads and shows them in UTC.
     Parquet timestamps are written as INT64 micros (min/max statistics usable for
     skipping, unlike INT96). Adaptive execution re-plans joins and coalesces
     shuffle partitions at run time; skew-join splitting handles hot keys.
     """
     conf = spark.conf
+    conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
