@@ -14,7 +14,7 @@ WITH cells AS (
     SELECT 'retail_payment_extract' AS table_name, column_name, v FROM retail_payment_extract, LATERAL (VALUES ('transaction_id', transaction_id), ('order_id', order_id), ('customer_id', customer_id), ('transaction_date', transaction_date), ('amount', amount), ('payment_method', payment_method), ('transaction_type', transaction_type), ('transaction_status', transaction_status), ('payment_gateway', payment_gateway), ('gateway_reference_id', gateway_reference_id), ('currency', currency), ('source_system', source_system), ('dq_flag', dq_flag)) AS cells(column_name, v)
 ),
 kept AS (SELECT table_name, column_name, CASE WHEN v IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE v END AS v FROM cells),
-judged AS (
+tallied AS (
     SELECT table_name, column_name,
            count(v) AS n,
            count(v) FILTER (WHERE NOT (regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL)) AS not_long,
@@ -25,4 +25,4 @@ judged AS (
 SELECT table_name, column_name,
        CASE WHEN n = 0 THEN 'string' WHEN not_long = 0 THEN 'long' WHEN not_double = 0 THEN 'double'
             WHEN not_bool = 0 THEN 'boolean' ELSE 'string' END AS inferred_type
-FROM judged
+FROM tallied
