@@ -171,3 +171,31 @@ def test_column_profile_and_type_inference(spark, mid):
     assert types[("retail_order_extract", "unit_price")] == "double"
     assert types[("retail_contact_extract", "is_verified")] == "boolean"
     assert types[("retail_order_extract", "order_id")] == "string"
+
+
+def test_volume_anomalies_against_median_and_mad(spark, mid):
+    got = frame(sketches.daily_volume_anomalies(spark, mid))
+    for table, g in got.groupby("table_name"):
+        df = pd.read_parquet(os.path.join(mid, f"{table}.parquet"))
+        counts = df.groupby("extract_date").size()
+        days = pd.date_range(got.extract_date.min(), got.extract_date.max()).date
+        lines = pd.Series([int(counts.get(d, 0)) for d in days], index=days)
+        med = lines.median()
+        mad = (lines - med).abs().median()
+        scale = max(mad * 1.4826, 1.0)
+        g = g.set_index("extract_date")
+        for d in days:
+            z = (lines[d] - med) / scale
+            assert g.loc[d, "lines"] == lines[d]
+            assert abs(g.loc[d, "robust_z"] - z) < 1e-9
+            assert bool(g.loc[d, "anomaly"]) == (abs(z) > 3.5)
+
+
+def test_classifier_not_worse_than_majority_on_held_out_lines(spark, mid):
+    from strata.plans import learning
+
+    accuracy, baseline = learning.holdout_accuracy(spark, mid)
+    assert accuracy >= baseline - 1e-9
+    scored = frame(learning.dq_flag_classifier(spark, mid))
+    assert set(scored.predicted_flag) <= {"valid", "invalid", "duplicate"}
+    assert scored.confidence.between(0, 1).all()
