@@ -1,12 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as each node's own id and repeatedly take the smallest label among
-a node and its neighbours until nothing changes; every component ends labelled
-by its smallest node id. Each round is two joins and a grouped minimum, so work
-per round is linear in the edges, and lineage is cut by checkpointing to the
-cluster's checkpoint folder so long chains of rounds stay cheap to plan and
-recover. Hot nodes (one id with very many edges) appear as skewed join keys,
-which adaptive execution splits.
+Edges are rewired in two alternating steps: every node hands its larger neighbours to
+the smallest node it knows, then its smaller ones. Components shrink to stars around their
+smallest node within about as many rounds as the logarithm of the longest chain, and
+the edges never grow in number. Lineage is cut by checkpointing to the cluster's checkpoint
+folder. Hot nodes (one id with very many edges) appear as skewed join keys, which adaptive
+execution splits.
 """
 
 from __future__ import annotations
@@ -33,29 +32,28 @@ def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     ).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _rewired(edges: DataFrame, key: str, other: str) -> DataFrame:
+    """(node, root) for each edge: ``other`` joined to the smallest node that ``key`` knows, itself included."""
+    roots = edges.groupBy(key).agg(F.least(F.col(key), F.min(other)).alias("root")).checkpoint()
+    return edges.join(roots, key).select(F.col(key).alias("own"), F.col(other).alias("node"), "root")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id of the node's component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``. Raises
-    if the labels have not settled after ``max_rounds`` rounds.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``. Edges with a null end
+    or the same node at both ends link nothing.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
-            F.col("src").alias("node"), "offer"
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint()
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    checkpoint_dir(nodes.sparkSession)
+    up = lambda df, a, b: df.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high <> low").distinct()
+    state = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("high", "low") / 2**32)).head())
+    stars = up(edges.where("src IS NOT NULL AND dst IS NOT NULL"), "src", "dst").checkpoint()
+    before, now = None, state(stars)
+    while before != now and now[0]:
+        both = stars.unionByName(stars.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        large = up(_rewired(both, "high", "low").where("node > own"), "node", "root").checkpoint()
+        small = _rewired(large, "high", "low")
+        stars = up(small.select("node", "root").unionByName(small.select(F.col("own").alias("node"), "root")), "node", "root").checkpoint()
+        before, now = now, state(stars)
+    found = nodes.select("node").distinct().join(stars.select(F.col("high").alias("node"), F.col("low").alias("component")), "node", "left")
+    return found.select("node", F.coalesce("component", "node").alias("component"))
