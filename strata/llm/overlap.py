@@ -30,8 +30,6 @@ from strata.operators.graph import connected_components
 
 #: Bytes of words: all but white space.
 WORD = np.array([b not in (9, 10, 11, 12, 13, 32) for b in range(256)])
-#: Rounds of grouping at most before the groups are compared.
-ROUNDS = 4
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -169,18 +167,10 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.where(F.col("both") * 100 >= F.col("either") * percent).select("src", "dst")
 
 
-def _with_groups(matrix: DataFrame, edges: DataFrame | None) -> DataFrame:
-    """The matrix with the group of each set."""
-    if edges is None:
-        return matrix.withColumn("group", F.col("set_id"))
-    groups = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
-    return matrix.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
-
-
-def likely_pairs(grouped: DataFrame, draw: int) -> DataFrame:
-    """For each set up to two of other groups that share most tokens with it, among one drawn for each token."""
-    drawn = grouped.groupBy("token").agg(F.min_by(F.struct("set_id", "group"), F.xxhash64("token", "set_id", F.lit(draw))).alias("other"))
-    shared = grouped.join(drawn, "token").where(F.col("group") != F.col("other.group")).groupBy("set_id", F.col("other.set_id").alias("dst")).agg(F.count("*").alias("shared"))
+def likely_pairs(matrix: DataFrame) -> DataFrame:
+    """For each set up to two others that share most tokens with it, among one drawn at random for each token."""
+    drawn = matrix.groupBy("token").agg(F.min_by("set_id", F.xxhash64("token", "set_id")).alias("dst"))
+    shared = matrix.join(drawn, "token").where("set_id <> dst").groupBy("set_id", "dst").agg(F.count("*").alias("shared"))
     best = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("shared"), "dst"))
     return shared.withColumn("best", best).where("best <= 2").select(F.col("set_id").alias("src"), "dst")
 
@@ -218,22 +208,13 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
     wanted = texts.join(small(compared.select("doc_id"), compared.count(), 8), "doc_id", "left_semi")
     sets = work.save(gram_arrays(wanted, n).groupBy("set_id").agg(F.first("grams").alias("grams")), "sets")
 
-    edges = None
-    cells = matrix.count()
-    for step in range(ROUNDS):
-        grouped = work.save(_with_groups(matrix, edges), f"groups{step}")
-        each = grouped.groupBy("token", "group").agg(F.count("*").cast("double").alias("n")).groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        between = each.agg(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).head()[0] or 0
-        if step and between <= 2 * cells:
-            break
-        found = work.save(linked(likely_pairs(grouped, step), sets, percent), f"links{step}")
-        if found.isEmpty():
-            break
-        edges = found if edges is None else edges.unionByName(found)
-    else:
-        grouped = work.save(_with_groups(matrix, edges), "groups")
-    found = work.save(linked(qualifying_pairs(grouped), sets, percent), "links")
-    edges = found if edges is None else edges.unionByName(found)
+    count, grams = sets.agg(F.count("*"), F.coalesce(F.sum(F.size("grams")), F.lit(0))).head()
+    sets = small(sets, 1, 8 * (count + grams))
+    likely = work.save(linked(likely_pairs(matrix), sets, percent), "likely")
+    groups = connected_components(likely.select(F.explode(F.array("src", "dst")).alias("node")), likely)
+    grouped = matrix.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
+    between = work.save(linked(qualifying_pairs(work.save(grouped, "groups")), sets, percent), "between")
+    edges = likely.unionByName(between)
 
     roots = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
     rooted = work.save(known.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("component", "set_id")).drop("component", "set_id"), "rooted")
