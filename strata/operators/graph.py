@@ -3,9 +3,8 @@
 Edges are rewired in two alternating steps: every node hands its larger neighbours to
 the smallest node it knows, then its smaller ones. Components shrink to stars around their
 smallest node within about as many rounds as the logarithm of the longest chain, and
-the edges never grow in number. Lineage is cut by checkpointing to the cluster's checkpoint
-folder. Hot nodes (one id with very many edges) appear as skewed join keys, which adaptive
-execution splits.
+the edges never grow in number. Each round is one job, whose lineage is cut by
+checkpointing to the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
 
 def _rewired(edges: DataFrame, key: str, other: str) -> DataFrame:
     """(node, root) for each edge: ``other`` joined to the smallest node that ``key`` knows, itself included."""
-    roots = edges.groupBy(key).agg(F.least(F.col(key), F.min(other)).alias("root")).checkpoint()
+    roots = edges.groupBy(key).agg(F.least(F.col(key), F.min(other)).alias("root"))
     return edges.join(roots, key).select(F.col(key).alias("own"), F.col(other).alias("node"), "root")
 
 
@@ -46,12 +45,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     checkpoint_dir(nodes.sparkSession)
     up = lambda df, a, b: df.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high <> low").distinct()
-    state = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("high", "low") / 2**32)).head())
+    state = lambda df: tuple(df.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("high", "low"), F.lit(1 << 31)))).head())
     stars = up(edges.where("src IS NOT NULL AND dst IS NOT NULL"), "src", "dst").checkpoint()
     before, now = None, state(stars)
     while before != now and now[0]:
         both = stars.unionByName(stars.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        large = up(_rewired(both, "high", "low").where("node > own"), "node", "root").checkpoint()
+        large = up(_rewired(both, "high", "low").where("node > own"), "node", "root")
         small = _rewired(large, "high", "low")
         stars = up(small.select("node", "root").unionByName(small.select(F.col("own").alias("node"), "root")), "node", "root").checkpoint()
         before, now = now, state(stars)
