@@ -30,6 +30,8 @@ from strata.operators.graph import connected_components
 
 #: Bytes of words: all but white space.
 WORD = np.array([b not in (9, 10, 11, 12, 13, 32) for b in range(256)])
+#: Bits of a set's sketch.
+BITS = 1024
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -147,24 +149,47 @@ def tokenized(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.select("text").mapInArrow(tokens, "set_id long, token long, need int")
 
 
+def parities(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each set ``BITS`` bits: whether an odd number of its n-grams fall on each.
+
+    Two sets differ in at least as many n-grams as their bits differ.
+    """
+    out = []
+    for at in range(0, len(begins) - 1, 1024):
+        part = begins[at : at + 1025]
+        own = np.repeat(np.arange(len(part) - 1), np.diff(part)) * BITS + (grams[part[0] : part[-1]] % np.uint64(BITS)).astype(np.int64)
+        out.append(np.packbits((np.bincount(own, minlength=(len(part) - 1) * BITS) & 1).astype(bool)).view(np.int64))
+    return np.concatenate([np.zeros(0, np.int64), *out])
+
+
 def gram_arrays(texts: DataFrame, n: int) -> DataFrame:
-    """(set_id, grams) of every text."""
+    """(set_id, size, bits, grams) of every text."""
+    names = ["set_id", "size", "bits", "grams"]
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for grams, begins in ngram_sets(batch.column(0), n):
+                bits = pa.ListArray.from_arrays(pa.array(np.arange(len(begins), dtype=np.int32) * (BITS // 64)), pa.array(parities(grams, begins)))
                 lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(grams.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(set_ids(grams, begins)), lists], ["set_id", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(grams, begins)), pa.array(np.diff(begins)), bits, lists], names)
 
-    return texts.select("text").mapInArrow(grams_of, "set_id long, grams array<long>")
+    return texts.select("text").mapInArrow(grams_of, "set_id long, size long, bits array<long>, grams array<long>")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (src, dst) whose sets reach the similarity."""
-    a, b = (sets.select(F.col("set_id").alias(end), F.col("grams").alias(f"{end}_grams")) for end in ("src", "dst"))
+    """Those of the pairs (src, dst) whose sets reach the similarity.
+
+    Their bits rule most others out, so few pairs carry whole sets.
+    """
+    count, grams = sets.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).head()
+    of = lambda end, column, size: small(sets.select(F.col("set_id").alias(end), F.col(column).alias(f"{end}_{column}"), F.col("size").alias(f"{end}_size")), size, 8)
+    bits = count * (BITS // 64 + 4)
+    differ = F.aggregate(F.zip_with("src_bits", "dst_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    either = F.col("src_size") + F.col("dst_size")
+    possible = pairs.join(of("src", "bits", bits), "src").join(of("dst", "bits", bits), "dst").where(differ * (100 + percent) <= either * (100 - percent)).select("src", "dst")
     both = F.size(F.array_intersect("src_grams", "dst_grams"))
-    compared = pairs.join(a, "src").join(b, "dst").select("src", "dst", both.alias("both"), (F.size("src_grams") + F.size("dst_grams") - both).alias("either"))
-    return compared.where(F.col("both") * 100 >= F.col("either") * percent).select("src", "dst")
+    compared = possible.join(of("src", "grams", grams + 4 * count), "src").join(of("dst", "grams", grams + 4 * count), "dst")
+    return compared.where(both * 100 >= (either - both) * percent).select("src", "dst")
 
 
 def likely_pairs(matrix: DataFrame) -> DataFrame:
@@ -206,10 +231,8 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
     matrix = work.save(several.groupBy("token", "set_id").agg(F.min("need").alias("need")), "matrix")
     compared = work.save(known.join(matrix.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared")
     wanted = texts.join(small(compared.select("doc_id"), compared.count(), 8), "doc_id", "left_semi")
-    sets = work.save(gram_arrays(wanted, n).groupBy("set_id").agg(F.first("grams").alias("grams")), "sets")
+    sets = work.save(gram_arrays(wanted, n).groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("size", "bits", "grams")]), "sets")
 
-    count, grams = sets.agg(F.count("*"), F.coalesce(F.sum(F.size("grams")), F.lit(0))).head()
-    sets = small(sets, 1, 8 * (count + grams))
     likely = work.save(linked(likely_pairs(matrix), sets, percent), "likely")
     groups = connected_components(likely.select(F.explode(F.array("src", "dst")).alias("node")), likely)
     grouped = matrix.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
