@@ -91,6 +91,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="strata-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -99,8 +101,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, source_dir: str, scenario: str) -> str:
     """Folder holding the layer tables built from ``source_dir`` for one scenario.
 
-    Lives under the session's checkpoint folder, keyed by the source folder so
-    that jobs over the same sources share one set of published tables.
+    Keyed by the source folder, so that jobs over the same sources share one set
+    of published tables. ``spark.strata.warehouse`` names the folder that keeps
+    them from one application to the next; without it they live under the
+    session's checkpoint folder and end with the application.
     """
     key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/strata/{key}/{scenario}"
+    kept = spark.conf.get("spark.strata.warehouse", None) or f"{checkpoint_dir(spark).rstrip('/')}/strata"
+    return f"{kept.rstrip('/')}/{key}/{scenario}"

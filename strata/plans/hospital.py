@@ -24,7 +24,7 @@ SHARED = "hospital"
 
 
 def _last_day(spark: SparkSession, source_dir: str, store: TableStore) -> date:
-    return replay.domain_days(spark, source_dir, store, "hospital", [e.source for e in HOSPITAL])[-1]
+    return replay.hospital_days(spark, source_dir)[-1]
 
 
 def hospital_warehouse(spark: SparkSession, source_dir: str, entities=HOSPITAL, through: date | None = None) -> TableStore:

@@ -74,7 +74,7 @@ def retail_orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     store = replay.store_for(spark, source_dir, "retail-quarantine")
     progress = replay.progress_for(store, "quarantine")
-    days = replay.domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
+    days = replay.retail_days(spark, source_dir)
 
     def split(day: date) -> None:
         key = f"{day}_{ORDERS.name}_split"

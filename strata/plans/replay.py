@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.context import configure_session, load_context, snapshot_context, stage_context, warehouse_root
+from strata.operators.contracts import ContractViolation
 from strata.operators.quality import Check, run_checks
 from strata.plans import steps
 from strata.plans.entities import (
@@ -35,7 +36,7 @@ from strata.plans.entities import (
     HospitalEntity,
     RetailEntity,
 )
-from strata.sources.extracts import day_lines, extract_span, read_source
+from strata.sources.extracts import DAY, day_lines, extract_span, read_source
 from strata.sources.store import TableStore
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -76,14 +77,6 @@ class Progress:
         with self._lock:
             return [r for k, r in sorted(self._records.items()) if k.startswith(prefix)]
 
-    def days(self, compute: Callable[[], list[date]]) -> list[date]:
-        rec = self.get("_days")
-        if rec is None:
-            span = compute()
-            rec = {"days": [d.isoformat() for d in span]}
-            self.put("_days", rec)
-        return [date.fromisoformat(d) for d in rec["days"]]
-
 
 _PROGRESS: dict[tuple[str, str], Progress] = {}
 _PROGRESS_LOCK = threading.Lock()
@@ -98,8 +91,14 @@ def progress_for(store: TableStore, domain: str) -> Progress:
         return _PROGRESS[key]
 
 
-def domain_days(spark: SparkSession, source_dir: str, store: TableStore, domain: str, tables: list[str]) -> list[date]:
-    return progress_for(store, domain).days(lambda: extract_span(spark, source_dir, tables))
+def retail_days(spark: SparkSession, source_dir: str) -> list[date]:
+    """The days of the retail extracts as they are now."""
+    return extract_span(spark, source_dir, [e.source for e in RETAIL])
+
+
+def hospital_days(spark: SparkSession, source_dir: str) -> list[date]:
+    """The days of the hospital files as they are now."""
+    return extract_span(spark, source_dir, [e.source for e in HOSPITAL])
 
 
 def run_parallel(fn: Callable, items: Iterable, parallel: bool, workers: int = 8) -> list:
@@ -120,11 +119,16 @@ def retail_load_step(spark: SparkSession, source_dir: str, store: TableStore, en
     if store.has_tag(steps.RAW, entity.name, ctx.tag):
         commit = [c for c in store.commits(steps.RAW, entity.name) if c.tag == ctx.tag][0]
         return {"load_ok": True, "rows_loaded": int(commit.stats["rows"])}
-    frame = steps.retail_raw_frame(lines, entity, ctx)
-    ok, rows, detail = steps.publish_raw(store, entity.name, frame, ctx)
-    if not ok:
-        rows = lines.count()
-    return {"load_ok": ok, "rows_loaded": rows, "detail": detail}
+    return _load_record(store, entity, lines, ctx, steps.retail_raw_frame)
+
+
+def _load_record(store: TableStore, entity, lines: DataFrame, ctx, raw_frame: Callable) -> dict:
+    """Publishes one day's lines; a load that breaks the contract is recorded and leaves the raw table as it was."""
+    try:
+        ok, rows, detail = steps.publish_raw(store, entity.name, raw_frame(lines, entity, ctx), ctx)
+    except ContractViolation as problem:
+        ok, rows, detail = False, 0, str(problem)
+    return {"load_ok": ok, "rows_loaded": rows if ok else lines.count(), "detail": detail}
 
 
 def retail_stage_step(store: TableStore, entity: RetailEntity, day: date, full_refresh: bool = False) -> steps.StepResult:
@@ -173,7 +177,7 @@ def _replay_retail(
     """Run (or resume) the retail daily runs up to and including ``through``."""
     configure_session(spark)
     progress = progress_for(store, "retail")
-    days = domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
+    days = retail_days(spark, source_dir)
     days = [d for d in days if through is None or d <= through]
     all_entities = set(entities) == set(RETAIL)
 
@@ -234,7 +238,12 @@ def load_pending(spark, source_dir, store, progress, pending, load_one, parallel
                 load_one((already, e))
             todo = [d for d in days if progress.get(f"{d}_{e.name}_load") is None]
             if todo:
-                results = steps.load_days(store, e, read_source(spark, source_dir, e.source), todo)
+                source = read_source(spark, source_dir, e.source)
+                try:
+                    results = steps.load_days(store, e, source, todo)
+                except ContractViolation as problem:
+                    counts = {r[0]: r[1] for r in source.groupBy(DAY).count().collect()}
+                    results = {d: {"load_ok": False, "rows_loaded": counts.get(d, 0), "detail": str(problem)} for d in todo}
                 for d in todo:
                     progress.put(f"{d}_{e.name}_load", results[d])
         else:
@@ -262,9 +271,7 @@ def hospital_load_step(spark: SparkSession, source_dir: str, store: TableStore,
         commit = [c for c in store.commits(steps.RAW, entity.name) if c.tag == ctx.tag][0]
         return {"load_ok": True, "rows_loaded": int(commit.stats["rows"])}
     lines = day_lines(read_source(spark, source_dir, entity.source), day)
-    frame = steps.hospital_raw_frame(lines, entity, ctx)
-    ok, rows, detail = steps.publish_raw(store, entity.name, frame, ctx)
-    return {"load_ok": ok, "rows_loaded": rows, "detail": detail}
+    return _load_record(store, entity, lines, ctx, steps.hospital_raw_frame)
 
 
 def hospital_stage_step(store: TableStore, entity: HospitalEntity, day: date, full_refresh: bool = False) -> steps.StepResult:
@@ -300,7 +307,7 @@ def _replay_hospital(
     """Run (or resume) the hospital daily runs and charge snapshots up to ``through``."""
     configure_session(spark)
     progress = progress_for(store, "hospital")
-    days = domain_days(spark, source_dir, store, "hospital", [e.source for e in HOSPITAL])
+    days = hospital_days(spark, source_dir)
     days = [d for d in days if through is None or d <= through]
 
     def load(item: tuple[date, HospitalEntity]) -> None:

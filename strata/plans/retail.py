@@ -24,7 +24,7 @@ SHARED = "retail"
 
 
 def _last_day(spark: SparkSession, source_dir: str, store: TableStore) -> date:
-    return replay.domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])[-1]
+    return replay.retail_days(spark, source_dir)[-1]
 
 
 def retail_warehouse(
@@ -157,7 +157,7 @@ def retail_stage_full_refresh(spark: SparkSession, source_dir: str, day: date |
 def retail_history(spark: SparkSession, source_dir: str, entity: RetailEntity) -> DataFrame:
     """Type-2 history of a retail stage table, snapshot at 02:00 after each day's stage run."""
     store = retail_warehouse(spark, source_dir)
-    days = replay.domain_days(spark, source_dir, store, "retail", [e.source for e in RETAIL])
+    days = replay.retail_days(spark, source_dir)
     replay.replay_retail_history(store, entity, days)
     return steps.read_history(store, f"{entity.name}_history", stage_schema=entity.contract.schema)
 

@@ -2,7 +2,7 @@
 -- previous_status is the latest such earlier day's status (smallest on ties).
 WITH lines AS (
     SELECT order_id, extract_date,
-           upper(trim(CASE WHEN order_status IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE order_status END)) AS s
+           upper(trim(order_status)) AS s
     FROM retail_order_extract
     WHERE order_id IS NOT NULL
 ),

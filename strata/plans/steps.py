@@ -101,9 +101,15 @@ def retail_raw_frame(
 def hospital_raw_frame(
     lines: DataFrame, entity: HospitalEntity, ctx: RunContext | None, day_source: DataFrame | None = None
 ) -> DataFrame:
-    """Raw rows of one hospital file: text kept, empty strings NULL, dates ISO, a load stamp."""
+    """Raw rows of one hospital file: text kept, empty strings NULL, dates ISO, a load stamp.
+
+    Columns match by name; an unknown one is an error.
+    """
     if day_source is not None:
         lines = day_source
+    unknown = [c for c in lines.columns if c not in entity.columns and not (day_source is not None and c == "extract_date")]
+    if unknown:
+        raise C.ContractViolation(entity.name, [f"unknown column {c}" for c in unknown])
     exprs = []
     for c in entity.columns:
         v = empty_to_null_sql(quote(c)) if c in lines.columns else "CAST(NULL AS string)"

@@ -9,6 +9,7 @@ when the table is partitioned by day).
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +45,12 @@ def extract_span(spark: SparkSession, source_dir: str, tables: list[str]) -> lis
     """Every day from the first to the last file day over ``tables``.
 
     Days inside the span with no lines are included: such a day's file was
-    empty, and loading it still replaces the raw table.
+    empty, and loading it still replaces the raw table. The folder is listed anew,
+    so files that have arrived since the last call count.
     """
-    firsts, lasts = [], []
+    spans = []
     for t in tables:
-        row = read_source(spark, source_dir, t).agg(F.min(DAY).alias("a"), F.max(DAY).alias("b")).first()
-        if row["a"] is not None:
-            firsts.append(row["a"])
-            lasts.append(row["b"])
-    if not firsts:
-        return []
-    return day_range(min(firsts), max(lasts))
+        _SOURCES.pop((id(spark), f"{source_dir.rstrip('/')}/{t}.parquet"), None)
+        spans.append(read_source(spark, source_dir, t).agg(F.min(DAY).alias("a"), F.max(DAY).alias("b")))
+    first, last = reduce(DataFrame.unionByName, spans).agg(F.min("a"), F.max("b")).first()
+    return day_range(first, last) if first is not None else []

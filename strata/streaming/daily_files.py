@@ -1,14 +1,16 @@
 """Daily files arriving as a stream.
 
-A landing folder receives one file per source and day (Parquet partitioned by
-``extract_date``, or CSV named ``<table>_<yyyy-MM-dd>.csv``). A Structured
-Streaming query picks up new files; each micro-batch is split by file day and
-the days are applied in order through the same steps as the batch pipelines.
+A landing folder receives each source's lines of a day in any number of files
+(Parquet partitioned by ``extract_date``, or CSV under ``<table>_<yyyy-MM-dd>.csv``),
+and then one small marker that the day is complete. A Structured Streaming query
+picks up the markers; each day is read whole from its folder and applied, in order,
+through the same steps as the batch pipelines.
 
-The query's checkpoint records which files were consumed, and every step is
+The query's checkpoint records which markers were consumed, and every step is
 idempotent under its day's run clock (a repeated step finds its own commit and
 changes nothing), so a micro-batch replayed after a stop is applied exactly
 once. Restarting the query with the same checkpoint continues where it stopped.
+A second marker for a finished day is an error, as its lines would otherwise be lost.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from pyspark.sql import types as T
 from strata.context import configure_session, load_context, stage_context
 from strata.plans import replay, steps
 from strata.plans.entities import CHARGES, ORDERS, HospitalEntity, RetailEntity
+from strata.sources.csv import csv_scan_text
 from strata.sources.extracts import DAY
+from strata.sources.fs import Files
 from strata.sources.store import TableStore
 
 DayHandler = Callable[[date, DataFrame], None]
@@ -36,32 +40,42 @@ def text_schema(columns: list[str], with_day: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def _days_in(batch: DataFrame) -> list[date]:
-    """File days present in one micro-batch (a handful of values)."""
-    return sorted(r[0] for r in batch.select(DAY).distinct().collect() if r[0] is not None)
+def complete_day(files: Files, markers: str, day: date, delivery: str = "1") -> None:
+    """Leaves the marker that all lines of ``day`` have landed."""
+    files.write_text(f"{markers}/{day.isoformat()}-{delivery}.txt", day.isoformat())
 
 
 def run_day_stream(
-    spark: SparkSession,
-    stream: DataFrame,
+    store: TableStore,
+    markers: str,
     checkpoint: str,
+    read_day: Callable[[date], DataFrame],
     on_day: DayHandler,
     stop_after_day: date | None = None,
 ) -> None:
-    """Drain ``stream`` (available files only) calling ``on_day`` for each file day in order.
+    """Drain the folder ``markers``, calling ``on_day`` with all lines of each complete day in order.
 
     ``stop_after_day`` stops the query right after that day is applied, before
     its micro-batch is committed, as an operator stopping the job would.
     """
 
+    spark = store.spark
+    delivered = replay.progress_for(store, "deliveries")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        for day in _days_in(batch):
-            on_day(day, batch.where(F.col(DAY) == F.lit(day)).drop(DAY))
+        for text, marker in sorted(map(tuple, batch.collect())):  # a line for each day
+            day, key = date.fromisoformat(text.strip()), f"{markers.rsplit('/', 1)[-1]}_{text.strip()}"
+            first = delivered.get(key)
+            if first is not None and first["marker"] != marker:
+                raise ValueError(f"{day} was delivered by {first['marker']} and again by {marker}")
+            delivered.put(key, {"marker": marker})
+            on_day(day, read_day(day))
             if stop_after_day is not None and day == stop_after_day:
                 raise StreamStopped(f"stopped after {day}")
 
     query = (
-        stream.writeStream.foreachBatch(process)
+        spark.readStream.text(markers).select("value", F.col("_metadata.file_name"))
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -78,6 +92,11 @@ class StreamStopped(RuntimeError):
     """The stream was stopped on request."""
 
 
+def parquet_day(spark: SparkSession, landing: str, columns: list[str]) -> Callable[[date], DataFrame]:
+    """Reads all lines of a day under ``landing`` (partitioned by ``extract_date``), all columns text."""
+    return lambda day: spark.read.schema(text_schema(columns, False)).parquet(f"{landing}/{DAY}={day.isoformat()}")
+
+
 def parquet_day_stream(spark: SparkSession, landing: str, columns: list[str], files_per_trigger: int = 2) -> DataFrame:
     """New day files under ``landing`` (partitioned by ``extract_date``), all columns text."""
     return (
@@ -121,13 +140,13 @@ def publish_status_counts(store: TableStore, day: date) -> None:
 
 
 def stream_orders_stage(
-    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, stop_after_day: date | None = None
+    spark: SparkSession, landing: str, markers: str, store: TableStore, checkpoint: str, stop_after_day: date | None = None
 ) -> DataFrame:
-    """Keep the orders stage current from day files streaming into ``landing``."""
+    """Keep the orders stage current from the days that complete in ``landing``."""
     configure_session(spark)
     handler = retail_day_handler(store, ORDERS, after=lambda d: publish_status_counts(store, d))
-    stream = parquet_day_stream(spark, landing, [f.name for f in ORDERS.business_fields])
-    run_day_stream(spark, stream, checkpoint, handler, stop_after_day)
+    read_day = parquet_day(spark, landing, [f.name for f in ORDERS.business_fields])
+    run_day_stream(store, markers, checkpoint, read_day, handler, stop_after_day)
     df = store.read(steps.STAGE, ORDERS.name)
     return df if df is not None else spark.createDataFrame([], ORDERS.contract.schema)
 
@@ -158,12 +177,12 @@ def hospital_day_handler(store: TableStore, entity: HospitalEntity = CHARGES) ->
 
 
 def stream_charges_history(
-    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, stop_after_day: date | None = None
+    spark: SparkSession, landing: str, markers: str, store: TableStore, checkpoint: str, stop_after_day: date | None = None
 ) -> DataFrame:
-    """Keep the charge stage and its type-2 history current from streaming day files."""
+    """Keep the charge stage and its type-2 history current from the days that complete in ``landing``."""
     configure_session(spark)
-    stream = parquet_day_stream(spark, landing, list(CHARGES.columns))
-    run_day_stream(spark, stream, checkpoint, hospital_day_handler(store), stop_after_day)
+    read_day = parquet_day(spark, landing, list(CHARGES.columns))
+    run_day_stream(store, markers, checkpoint, read_day, hospital_day_handler(store), stop_after_day)
     return steps.read_history(store, replay.HOSPITAL_HISTORY, stage_schema=CHARGES.raw_schema)
 
 
@@ -212,23 +231,6 @@ def stream_dedup(spark: SparkSession, landing: str, columns: list[str], store: T
 
 # -- raw ingestion of landed CSV files -----------------------------------------
 
-FILE_DAY = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv(/|$)"
-
-
-def csv_day_stream(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """New CSV files in ``folder``, all columns text, with the file day from the file name."""
-    stream = (
-        spark.readStream.schema(text_schema(columns, False))
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(folder)
-    )
-    return stream.withColumn(DAY, F.to_date(F.regexp_extract(F.col("_metadata.file_path"), FILE_DAY, 1)))
-
-
 def ingest_handler(store: TableStore, entity) -> DayHandler:
     """Load one landed file into the raw layer, once."""
 
@@ -255,12 +257,11 @@ def ingest_receipts(spark: SparkSession, store: TableStore, entities) -> DataFra
     return spark.createDataFrame(rows, "table_name string, extract_date date, rows_loaded long, batch_id string")
 
 
-def stream_raw_ingest(spark: SparkSession, landing: str, entities, store: TableStore, checkpoint_root: str) -> DataFrame:
-    """Load every CSV landed under ``landing/<source table>/`` into the raw layer as it arrives."""
+def stream_raw_ingest(spark: SparkSession, landing: str, markers: str, entities, store: TableStore, checkpoint_root: str) -> DataFrame:
+    """Load the CSV files landed under ``landing/<source table>/`` into the raw layer as their days complete."""
     configure_session(spark)
     for e in entities:
-        columns = list(e.columns) if isinstance(e, HospitalEntity) else [f.name for f in e.business_fields]
-        stream = csv_day_stream(spark, f"{landing}/{e.source}", columns)
-        run_day_stream(spark, stream, f"{checkpoint_root}/{e.source}", ingest_handler(store, e))
+        read_day = lambda day, e=e: csv_scan_text(spark, f"{landing}/{e.source}/{e.source}_{day.isoformat()}.csv")
+        run_day_stream(store, f"{markers}/{e.source}", f"{checkpoint_root}/{e.source}", read_day, ingest_handler(store, e))
     return ingest_receipts(spark, store, entities)
 

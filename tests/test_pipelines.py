@@ -91,7 +91,7 @@ def test_rerun_changes_nothing(spark, small):
     store = replay.store_for(spark, small, "retail")
     replay.replay_retail(spark, small, store)
     before = [c.name for c in store.commits("stage", "orders")]
-    last = max(replay.domain_days(spark, small, store, "retail", []))
+    last = max(replay.retail_days(spark, small))
     # A stage run repeated with no new load selects nothing and writes nothing.
     result = steps.retail_stage_run(store, ORDERS, stage_context(last), last)
     assert result.outcome == "empty" and result.batch_rows == 0
@@ -210,7 +210,7 @@ def test_incremental_snapshots_equal_full_comparison(spark, small, domain):
         store = replay.store_for(spark, small, "hospital")
         replay.replay_hospital(spark, small, store)
         entity, checks, mark = charges, list(charges.history_checks), steps.hospital_watermark()
-    days = replay.domain_days(spark, small, store, domain, [])
+    days = getattr(replay, f"{domain}_days")(spark, small)
     for name, wm in ((f"{entity.name}_check_full", None), (f"{entity.name}_check_incr", mark)):
         for day in days:
             steps.snapshot_run(store, entity.name, name, entity.key, checks, snapshot_context(day),
