@@ -79,8 +79,9 @@ class Bands:
             starts.append(starts[-1] * 100 // percent + 1)
         self.starts = np.array(starts)
         differ = (100 - percent) * 2 * (self.starts[1:] - 1) // (100 + percent)
-        #: Equal parts that linked sets have at least, and all parts.
-        self.equal = 2 + differ // 24
+        empty = (differ + 2) * np.exp(-self.starts[:-1] * percent / 100 / (differ + 2))  # in the smallest sets, as a rule
+        #: Equal parts that linked sets have at least, more than a set has empty ones; and all parts.
+        self.equal = 2 + np.minimum(np.ceil(empty + 3 * np.sqrt(empty)), differ // 4 + 1).astype(np.int64)
         self.parts = differ + self.equal
 
     def tokens(self, grams: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
