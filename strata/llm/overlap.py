@@ -177,20 +177,23 @@ def gram_arrays(texts: DataFrame, n: int) -> DataFrame:
     return texts.select("text").mapInArrow(grams_of, "set_id long, size long, bits array<long>, grams array<long>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (src, dst) whose sets reach the similarity.
+def linked(work: Workspace, name: str, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Stores those of the pairs (src, dst) whose sets reach the similarity.
 
-    Their bits rule most others out, so few pairs carry whole sets.
+    Their bits rule most others out, so few pairs, and only their sets, are compared in whole.
     """
-    count, grams = sets.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).head()
-    of = lambda end, column, size: small(sets.select(F.col("set_id").alias(end), F.col(column).alias(f"{end}_{column}"), F.col("size").alias(f"{end}_size")), size, 8)
-    bits = count * (BITS // 64 + 4)
+    of = lambda sets, end, column, size: small(sets.select(F.col("set_id").alias(end), F.col(column).alias(f"{end}_{column}"), F.col("size").alias(f"{end}_size")), size, 8)
+    bits = sets.count() * (BITS // 64 + 4)
     differ = F.aggregate(F.zip_with("src_bits", "dst_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
     either = F.col("src_size") + F.col("dst_size")
-    possible = pairs.join(of("src", "bits", bits), "src").join(of("dst", "bits", bits), "dst").where(differ * (100 + percent) <= either * (100 - percent)).select("src", "dst")
+    possible = pairs.join(of(sets, "src", "bits", bits), "src").join(of(sets, "dst", "bits", bits), "dst")
+    possible = work.save(possible.where(differ * (100 + percent) <= either * (100 - percent)).select("src", "dst"), f"{name}-possible")
+    needed = possible.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+    whole = sets.join(small(needed, needed.count(), 8), "set_id", "left_semi")
+    grams = whole.agg(F.coalesce(F.sum(F.col("size") + 4), F.lit(0))).head()[0]
     both = F.size(F.array_intersect("src_grams", "dst_grams"))
-    compared = possible.join(of("src", "grams", grams + 4 * count), "src").join(of("dst", "grams", grams + 4 * count), "dst")
-    return compared.where(both * 100 >= (either - both) * percent).select("src", "dst")
+    compared = possible.join(of(whole, "src", "grams", grams), "src").join(of(whole, "dst", "grams", grams), "dst")
+    return work.save(compared.where(both * 100 >= (either - both) * percent).select("src", "dst"), name)
 
 
 def likely_pairs(matrix: DataFrame) -> DataFrame:
@@ -234,10 +237,10 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
     wanted = texts.join(small(compared.select("doc_id"), compared.count(), 8), "doc_id", "left_semi")
     sets = work.save(gram_arrays(wanted, n).groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("size", "bits", "grams")]), "sets")
 
-    likely = work.save(linked(likely_pairs(matrix), sets, percent), "likely")
+    likely = linked(work, "likely", likely_pairs(matrix), sets, percent)
     groups = connected_components(likely.select(F.explode(F.array("src", "dst")).alias("node")), likely)
     grouped = matrix.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
-    between = work.save(linked(qualifying_pairs(work.save(grouped, "groups")), sets, percent), "between")
+    between = linked(work, "between", qualifying_pairs(work.save(grouped, "groups")), sets, percent)
     edges = likely.unionByName(between)
 
     roots = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
