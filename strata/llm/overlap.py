@@ -7,10 +7,13 @@ content is a token:
 
 1. A matrix holds the tokens that several sets share; most sets share none and are done.
 2. Similar sets are partitioned into groups: each set is compared with the two sets that share
-   most tokens with it, among one drawn at random for each token, and linked sets form a group.
-3. A group's tokens are united. The tokens that a set shares with a group bound what it can share
-   with any member, so it opens only the groups where the bound suffices, and is compared with
-   their members one by one.
+   most tokens with it, among the one richest in shared tokens for each token, and linked sets
+   form a group.
+3. From here on a set's tokens are its rarest n-grams, one more than it may lack in a linked set,
+   and a group's tokens are united. A set that shares none of them with a group, or whose size is
+   too different, cannot overlap enough with any member. It opens only the other groups, and is
+   compared with the members that share a token. A passage that very many texts repeat is thus no
+   token of a text that has enough words of its own.
 
 Every link between two groups is thus found, while links within a group, of which a large group
 of near copies has very many, need not be.
@@ -32,6 +35,8 @@ from strata.operators.graph import connected_components
 WORD = np.array([b not in (9, 10, 11, 12, 13, 32) for b in range(256)])
 #: Bits of a set's sketch.
 BITS = 1024
+#: Buckets in which n-grams are counted to tell rare from common ones.
+BUCKETS = 1 << 16
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -80,12 +85,12 @@ class Bands:
         self.starts = np.array(starts)
         differ = (100 - percent) * 2 * (self.starts[1:] - 1) // (100 + percent)
         empty = (differ + 2) * np.exp(-self.starts[:-1] * percent / 100 / (differ + 2))  # in the smallest sets, as a rule
-        #: Equal parts that linked sets have at least, more than a set has empty ones; and all parts.
+        #: Equal parts that linked sets have at least, more than a set has empty ones as a rule; and all parts.
         self.equal = 2 + np.minimum(np.ceil(empty + 3 * np.sqrt(empty)), differ // 4 + 1).astype(np.int64)
         self.parts = differ + self.equal
 
-    def tokens(self, grams: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(row, token, tokens it must share with a linked set) for the sets' own and next larger band.
+    def tokens(self, grams: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(row, token) for the sets' own and next larger band.
 
         Empty parts are alike everywhere and make no tokens, but for a set with so many of them
         that it might have no other part in common with a linked set.
@@ -109,7 +114,7 @@ class Bands:
             number = (np.arange(base[-1]) - base[row]).astype(np.uint64)
             token = mix(mix(low + (high << np.uint64(21))) + mix(high) + mix(number * np.uint64(4096) + band[row].astype(np.uint64)))
             keep = filled | (empty[row] >= equal[row])
-            yield row[keep], token[keep].view(np.int64), np.maximum(1, equal - empty)[row[keep]]
+            yield row[keep], token[keep].view(np.int64)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -132,7 +137,7 @@ def described(texts: DataFrame, n: int) -> DataFrame:
 
 
 def tokenized(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """(set_id, token, need) of every set; a task gives equal sets once."""
+    """(set_id, token) of every set; a task gives equal sets once."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), np.zeros(0, np.int64)
@@ -143,11 +148,11 @@ def tokenized(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 new[np.unique(ids, return_index=True)[1]] = True
                 new &= ~np.isin(ids, seen)
                 seen = np.concatenate([seen, ids[new]])
-                for row, token, need in bands.tokens(grams, begins):
+                for row, token in bands.tokens(grams, begins):
                     keep = new[row]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[row[keep]]), pa.array(token[keep]), pa.array(need[keep].astype(np.int32))], ["set_id", "token", "need"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[row[keep]]), pa.array(token[keep])], ["set_id", "token"])
 
-    return texts.select("text").mapInArrow(tokens, "set_id long, token long, need int")
+    return texts.select("text").mapInArrow(tokens, "set_id long, token long")
 
 
 def parities(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -197,21 +202,61 @@ def linked(work: Workspace, name: str, pairs: DataFrame, sets: DataFrame, percen
 
 
 def likely_pairs(matrix: DataFrame) -> DataFrame:
-    """For each set up to two others that share most tokens with it, among one drawn at random for each token."""
-    drawn = matrix.groupBy("token").agg(F.min_by("set_id", F.xxhash64("token", "set_id")).alias("dst"))
+    """For each set up to two others that share most tokens with it, among the richest set of each token.
+
+    The set with most tokens that others share is the one that most near copies are closest to.
+    """
+    rich = matrix.withColumn("tokens", F.count("*").over(Window.partitionBy("set_id")))
+    drawn = rich.groupBy("token").agg(F.max_by("set_id", F.struct("tokens", "set_id")).alias("dst"))
     shared = matrix.join(drawn, "token").where("set_id <> dst").groupBy("set_id", "dst").agg(F.count("*").alias("shared"))
     best = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("shared"), "dst"))
     return shared.withColumn("best", best).where("best <= 2").select(F.col("set_id").alias("src"), "dst")
 
 
-def qualifying_pairs(grouped: DataFrame) -> DataFrame:
-    """Pairs of sets of different groups with a common token, where the groups' bounds allow a link."""
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("weight"))
-    grouped = grouped.join(sizes, "group")
-    unions = grouped.select("token", F.col("group").alias("opened"), F.col("weight").alias("opened_weight")).distinct()
+def bucket_counts(sets: DataFrame) -> np.ndarray:
+    """How many n-grams of all sets fall in each of ``BUCKETS`` buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            found += np.bincount(batch.column(0).flatten().to_numpy() & (BUCKETS - 1), minlength=BUCKETS)
+        filled = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(found[filled])], ["bucket", "n"])
+
+    counts = np.zeros(BUCKETS, np.int64)
+    for bucket, n in sets.select("grams").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n
+    return counts
+
+
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, size, token): the n-grams of each set in the rarest buckets, so many that linked sets share one.
+
+    A linked set has at least ``percent`` % of a set's n-grams, hence one of any choice that is
+    larger than the rest. As all sets choose by the same order, the first n-gram that two linked
+    sets share is among the chosen ones of both.
+    """
+    counts = bucket_counts(sets)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = [np.zeros(0, np.int64)]
+            for grams in batch.column(2):
+                own = grams.values.to_numpy()
+                chosen.append(own[np.lexsort((own, counts[own & (BUCKETS - 1)]))[: len(own) * (100 - percent) // 100 + 1]])
+            row = np.repeat(np.arange(len(batch)), [len(c) for c in chosen[1:]])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(np.concatenate(chosen))], ["set_id", "size", "token"])
+
+    return sets.select("set_id", "size", "grams").mapInArrow(choose, "set_id long, size long, token long")
+
+
+def qualifying_pairs(grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different groups with a common token, where tokens and sizes of the groups allow a link."""
+    grouped = grouped.join(grouped.groupBy("group").agg(F.count("*").alias("weight")), "group")
+    unions = grouped.groupBy("token", F.col("group").alias("opened"), F.col("weight").alias("opened_weight")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
     smaller = (F.col("weight") < F.col("opened_weight")) | ((F.col("weight") == F.col("opened_weight")) & (F.col("group") < F.col("opened")))
-    overlap = grouped.join(unions, "token").where(smaller).groupBy("set_id", "opened").agg(F.count("*").alias("shared"), F.min("need").alias("need"))
-    queries = overlap.where("shared >= need").select("set_id", "opened").join(grouped.select("set_id", "token"), "set_id")
+    fits = (F.col("size") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("size") * 100)
+    queries = grouped.join(unions, "token").where(smaller & fits).select("token", "opened", "set_id")
     members = grouped.select("token", F.col("group").alias("opened"), F.col("set_id").alias("dst"))
     return queries.join(members, ["token", "opened"]).select(F.col("set_id").alias("src"), "dst").distinct()
 
@@ -232,15 +277,15 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
 
     by_token = Window.partitionBy("token")
     several = tokenized(texts, n, percent).withColumns({"low": F.min("set_id").over(by_token), "high": F.max("set_id").over(by_token)}).where("low <> high")
-    matrix = work.save(several.groupBy("token", "set_id").agg(F.min("need").alias("need")), "matrix")
+    matrix = work.save(several.select("token", "set_id").distinct(), "matrix")
     compared = work.save(known.join(matrix.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared")
     wanted = texts.join(small(compared.select("doc_id"), compared.count(), 8), "doc_id", "left_semi")
     sets = work.save(gram_arrays(wanted, n).groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("size", "bits", "grams")]), "sets")
 
     likely = linked(work, "likely", likely_pairs(matrix), sets, percent)
     groups = connected_components(likely.select(F.explode(F.array("src", "dst")).alias("node")), likely)
-    grouped = matrix.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
-    between = linked(work, "between", qualifying_pairs(work.save(grouped, "groups")), sets, percent)
+    grouped = rarest(sets, percent).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
+    between = linked(work, "between", qualifying_pairs(work.save(grouped, "groups"), percent), sets, percent)
     edges = likely.unionByName(between)
 
     roots = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
