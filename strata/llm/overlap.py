@@ -10,10 +10,10 @@ content is a token:
    most tokens with it, among the one richest in shared tokens for each token, and linked sets
    form a group.
 3. From here on a set's tokens are its rarest n-grams, one more than it may lack in a linked set,
-   and a group's tokens are united. A set that shares none of them with a group, or whose size is
-   too different, cannot overlap enough with any member. It opens only the other groups, and is
-   compared with the members that share a token. A passage that very many texts repeat is thus no
-   token of a text that has enough words of its own.
+   and a group's tokens are united. The place of a common token bounds the overlap: the rarer
+   n-grams before it are not shared. A set opens only the groups where sizes and places leave
+   enough for a link, and is compared with the members for which they do. Thus a text that has
+   enough words of its own is not compared because of a passage that very many texts repeat.
 
 Every link between two groups is thus found, while links within a group, of which a large group
 of near copies has very many, need not be.
@@ -230,35 +230,48 @@ def bucket_counts(sets: DataFrame) -> np.ndarray:
 
 
 def rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, size, token): the n-grams of each set in the rarest buckets, so many that linked sets share one.
+    """(set_id, size, tokens): the n-grams of each set in the rarest buckets, rarest first.
 
-    A linked set has at least ``percent`` % of a set's n-grams, hence one of any choice that is
-    larger than the rest. As all sets choose by the same order, the first n-gram that two linked
-    sets share is among the chosen ones of both.
+    All sets order their n-grams alike. Before the first one that two linked sets share, a set has
+    only n-grams that the other lacks, at most 100 - ``percent`` % of its own. So that many and one
+    more are enough.
     """
     counts = bucket_counts(sets)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = [np.zeros(0, np.int64)]
+            chosen = []
             for grams in batch.column(2):
                 own = grams.values.to_numpy()
                 chosen.append(own[np.lexsort((own, counts[own & (BUCKETS - 1)]))[: len(own) * (100 - percent) // 100 + 1]])
-            row = np.repeat(np.arange(len(batch)), [len(c) for c in chosen[1:]])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(np.concatenate(chosen))], ["set_id", "size", "token"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(chosen, pa.list_(pa.int64()))], ["set_id", "size", "tokens"])
 
-    return sets.select("set_id", "size", "grams").mapInArrow(choose, "set_id long, size long, token long")
+    return sets.select("set_id", "size", "grams").mapInArrow(choose, "set_id long, size long, tokens array<long>")
+
+
+def in_groups(rare: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(set_id, size, group, weight, room, token): a row for each token of a set, with the set's group and its number of sets.
+
+    ``groups`` has (node, component); a set without one is a group of its own. If a token is the
+    first that a set shares with another, they have in common at most the set's n-grams from there
+    on. That is enough for a link only if ``percent`` times the other's size is at most ``room``.
+    """
+    weights = groups.groupBy("component").agg(F.count("*").alias("weight"))
+    of_set = groups.join(weights, "component").select(F.col("node").alias("set_id"), "component", "weight")
+    known = rare.join(of_set, "set_id", "left")
+    tokens = known.select("set_id", "size", F.coalesce("component", "set_id").alias("group"), F.coalesce("weight", F.lit(1)).alias("weight"), F.posexplode("tokens").alias("place", "token"))
+    return tokens.withColumn("room", (F.col("size") - F.col("place")) * (100 + percent) - F.col("size") * percent).drop("place")
 
 
 def qualifying_pairs(grouped: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different groups with a common token, where tokens and sizes of the groups allow a link."""
-    grouped = grouped.join(grouped.groupBy("group").agg(F.count("*").alias("weight")), "group")
-    unions = grouped.groupBy("token", F.col("group").alias("opened"), F.col("weight").alias("opened_weight")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    """Pairs of sets of different groups with a common token, where its place in both and their sizes allow a link."""
+    unions = grouped.groupBy("token", F.col("group").alias("opened"), F.col("weight").alias("opened_weight")).agg(F.min("size").alias("least"), F.max("room").alias("most_room"))
     smaller = (F.col("weight") < F.col("opened_weight")) | ((F.col("weight") == F.col("opened_weight")) & (F.col("group") < F.col("opened")))
-    fits = (F.col("size") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("size") * 100)
-    queries = grouped.join(unions, "token").where(smaller & fits).select("token", "opened", "set_id")
-    members = grouped.select("token", F.col("group").alias("opened"), F.col("set_id").alias("dst"))
-    return queries.join(members, ["token", "opened"]).select(F.col("set_id").alias("src"), "dst").distinct()
+    fits = (F.col("least") * percent <= F.col("room")) & (F.col("size") * percent <= F.col("most_room"))
+    queries = grouped.join(unions, "token").where(smaller & fits).select("token", "opened", F.col("set_id").alias("src"), F.col("size").alias("src_size"), F.col("room").alias("src_room"))
+    members = grouped.select("token", F.col("group").alias("opened"), F.col("set_id").alias("dst"), "size", "room")
+    fit = (F.col("size") * percent <= F.col("src_room")) & (F.col("src_size") * percent <= F.col("room"))
+    return queries.join(members, ["token", "opened"]).where(fit).select("src", "dst").distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, percent: int = 80) -> DataFrame:
@@ -279,13 +292,18 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
     several = tokenized(texts, n, percent).withColumns({"low": F.min("set_id").over(by_token), "high": F.max("set_id").over(by_token)}).where("low <> high")
     matrix = work.save(several.select("token", "set_id").distinct(), "matrix")
     compared = work.save(known.join(matrix.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared")
-    wanted = texts.join(small(compared.select("doc_id"), compared.count(), 8), "doc_id", "left_semi")
-    sets = work.save(gram_arrays(wanted, n).groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("size", "bits", "grams")]), "sets")
+    one_each = compared.count()
+    wanted = small(compared.select("doc_id"), one_each, 8)
+    sets = gram_arrays(texts.join(wanted, "doc_id", "left_semi"), n)
+    if known.join(wanted, "doc_id", "left_semi").count() > one_each:  # some ids stand for several texts
+        sets = sets.groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("size", "bits", "grams")])
+    sets = work.save(sets, "sets")
 
     likely = linked(work, "likely", likely_pairs(matrix), sets, percent)
+    work.drop("matrix")
     groups = connected_components(likely.select(F.explode(F.array("src", "dst")).alias("node")), likely)
-    grouped = rarest(sets, percent).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
-    between = linked(work, "between", qualifying_pairs(work.save(grouped, "groups"), percent), sets, percent)
+    grouped = work.save(in_groups(rarest(sets, percent), groups, percent), "groups")
+    between = linked(work, "between", qualifying_pairs(grouped, percent), sets, percent)
     edges = likely.unionByName(between)
 
     roots = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
