@@ -127,9 +127,9 @@ def test_personal_data_by_hand(spark, odd, none):
 
 
 def test_a_word_that_only_stands_with_one_entity_discloses_it(spark):
-    # Made-up texts: "zorblax" always stands near one address, "please" near all of them.
+    # Made-up texts: "zorblax" always stands near one address, "please" and "at" near all of them.
     texts = [f"please ask zorblax {name} at boss@corp.example.com" for name in ("today", "again", "first", "twice", "later", "once")]
-    texts += [f"w{k} please write to p{k}@corp.example.com" for k in range(60)]
+    texts += [f"w{k} please write at p{k}@corp.example.com" for k in range(60)]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     assert privacy.learn_terms(df, "text", Workspace(spark, "privacy-test")) == [["zorblax"]]
 
