@@ -31,8 +31,12 @@ END = "$"
 SHORTEST = 3
 #: An entry stands in so many toxic texts at least, and in this share of them: fewer may be copies of one text.
 LEAST_TEXTS, LEAST_SHARE = 5, 0.01
+#: An entry is so many times as frequent in toxic texts as in clean ones.
+TIMES = 20.0
 #: Entries from this length on may be misspelled by one edit.
 FUZZY_LENGTH = 5
+#: What a misspelled match counts of the exact one.
+MISSPELLED = 0.75
 #: Characters on either side that make a match's context, and what a quoted match counts.
 WINDOW, QUOTED = 60, 0.25
 QUOTES = re.compile("[\"«»“”„]")
@@ -48,10 +52,10 @@ class State:
 
 
 class Matcher:
-    """Finds the lexicon entry that a word matches, with one edit at most."""
+    """Finds the lexicon entry that a word matches, with one edit at most; ``usual`` words match only exactly."""
 
-    def __init__(self, entries: list[str], weights: dict[tuple[str, int], float] | None = None):
-        self.weights = weights
+    def __init__(self, entries: list[str], weights: dict[tuple[str, int], float] | None = None, usual: frozenset[str] = frozenset()):
+        self.weights, self.usual = weights, usual
         self.trie: dict = {}
         for entry in entries:
             node = self.trie
@@ -69,11 +73,11 @@ class Matcher:
         return id(node)
 
     def better(self, a: tuple | None, b: tuple | None) -> tuple | None:
-        """Of two matches (entry, edits), the one that weighs more; without weights, the closer one."""
+        """Of two matches (entry, edits), the closer one; of equally close ones, the one that weighs more."""
         if a is None or b is None:
             return a or b
-        weight = (lambda m: self.weights.get(m, 0.0)) if self.weights else (lambda m: -m[1])
-        return max(a, b, key=lambda m: (weight(m), -m[1], len(m[0]), m[0]))
+        weights = self.weights or {}
+        return max(a, b, key=lambda m: (-m[1], weights.get(m, 0.0), len(m[0]), m[0]))
 
     def state(self, reached: dict[int, int], found: tuple | None) -> State:
         """The state with these nodes, after letters that the word may have left out."""
@@ -124,7 +128,8 @@ class Matcher:
         """Those of the words that match; every word is looked up once."""
         new = words - self.clean
         for word in new.difference(self.known):
-            if (found := self.match(word)) and (self.weights is None or found in self.weights):
+            found = self.match(word)
+            if found and (self.weights is None or found in self.weights) and not (found[1] and word in self.usual):
                 self.known[word] = found
             else:
                 self.clean.add(word)
@@ -135,10 +140,14 @@ class Matcher:
 
 @dataclass
 class Toxicity:
-    """Lexicon entries with the weight of an exact (0) or misspelled (1) match, and the score's scale."""
+    """Lexicon entries with the weight of an exact (0) or misspelled (1) match, and the score's scale.
+
+    ``usual`` are words of clean texts that only look like misspelled entries.
+    """
 
     entries: list[str]
     weights: dict[tuple[str, int], float] = field(default_factory=dict)
+    usual: frozenset[str] = frozenset()
     slope: float = 1.0
     bias: float = -3.0
 
@@ -174,7 +183,7 @@ def entries_of(words: set[str]) -> set[str]:
     return {w[:n] for w in words for n in range(SHORTEST, min(len(w), 16) + 1)} | {w + END for w in words if len(w) >= SHORTEST}
 
 
-def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, times: float = 20.0) -> list[str]:
+def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, times: float = TIMES) -> list[str]:
     """Entries at least ``times`` as frequent in toxic texts, each as long as it can be without losing 5 % of its texts."""
     pure = {e for e, n in toxic.items() if n / n_toxic >= times * (clean.get(e, 0) + 0.5) / n_clean}
     chosen: set[str] = set()
@@ -227,13 +236,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
 
     def matched():
         matcher = Matcher(model.entries)
-        return lambda text: {"%d%s" % matcher.known[w][::-1] for w in matcher.matches(set(WORDS.findall(text.lower())))}
+        term = lambda word, entry, edits: f"1{word}" if edits else f"0{entry}"
+        return lambda text: {term(w, *matcher.known[w]) for w in matcher.matches(set(WORDS.findall(text.lower())))}
 
     counts = {(r.term, r.label): r.n for r in _counted(texts, matched).collect()}
-    for term in {t for t, _ in counts}:
-        weight = math.log((counts.get((term, 1), 0) + 0.5) / n_toxic) - math.log((counts.get((term, 0), 0) + 0.5) / n_clean)
+    model.usual = frozenset(t[1:] for t, _ in counts if t[0] == "1" and counts.get((t, 1), 0) / n_toxic < TIMES * counts.get((t, 0), 0) / n_clean)
+    # As many clean words that stood in no text yet are to be expected near an entry as stood in one text only.
+    matcher = Matcher(model.entries)
+    rare = Counter(matcher.match(word)[0] for word in model.usual if counts["1" + word, 0] == 1)
+    for entry in model.entries:
+        weight = math.log((counts.get(("0" + entry, 1), 0) + 0.5) / n_toxic) - math.log((counts.get(("0" + entry, 0), 0) + 0.5) / n_clean)
         if weight > 1:
-            model.weights[term[1:], int(term[0])] = weight
+            model.weights[entry, 0] = weight
+            if (misspelled := MISSPELLED * weight - math.log(1 + rare[entry])) > 0:
+                model.weights[entry, 1] = misspelled
+    model.entries = [e for e in model.entries if (e, 0) in model.weights]
 
     strength = strengths(spark, model)
     got = np.array([tuple(r) for r in texts.select(strength(F.col("text")), "toxic").collect()], float)  # two numbers a text
@@ -257,7 +274,7 @@ def strengths(spark: SparkSession, model: Toxicity):
 
     @F.arrow_udf("double")
     def strength(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = Matcher(shared.value.entries, shared.value.weights)
+        matcher = Matcher(shared.value.entries, shared.value.weights, shared.value.usual)
         for texts in batches:
             yield pa.array([strongest_window(text.as_py() or "", matcher) for text in texts], pa.float64())
 

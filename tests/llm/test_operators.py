@@ -176,6 +176,15 @@ def test_misspelled_and_quoted_words():
     assert toxicity.strongest_window('you moron', matcher) > toxicity.strongest_window('he said "you moron" to them', matcher) > 0
 
 
+def test_misspellings_that_training_lacks(spark):
+    # Made-up texts: the toxic ones spell their abuse right, and clean ones use "oron", one letter short of "moron".
+    texts = [(k, f"w{k} is an {('idiot', 'moron')[k % 2]} there", 1) for k in range(40)] + [(k, f"w{k} is an oron there", 0) for k in range(40, 240)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    score = toxicity.toxicity_of(spark, toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"), "doc_id", "text", "toxic"))
+    new = spark.createDataFrame([(w, f"he is an {w} there") for w in ("idiot", "idi0t", "idiott", "mor0n", "oron", "word")], "word string, text string")
+    assert {r.word for r in new.select("word", score(F.col("text")).alias("p")).where("p >= 0.3").collect()} == {"idiot", "idi0t", "idiott", "mor0n"}
+
+
 def test_language_on_held_out_texts(spark, data_dir, odd, none):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held = remainder("doc_id", 3) == 1
