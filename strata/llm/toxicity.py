@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import remainder, sample, small
+from strata.llm.shared import Workspace, remainder, sample, small
 
 #: Labelled texts of either label that the lexicon and the weights are learned from at most.
 TRAINING_ROWS = 6000
@@ -29,8 +29,8 @@ WORDS = re.compile(r"\w+")
 #: Marks the end of a word in a lexicon entry; an entry without it is a stem.
 END = "$"
 SHORTEST = 3
-#: An entry stands in so many toxic texts at least, and in this share of them: fewer may be copies of one text.
-LEAST_TEXTS, LEAST_SHARE = 5, 0.01
+#: An entry stands in so many different toxic texts at least.
+LEAST_TEXTS = 5
 #: An entry is so many times as frequent in toxic texts as in clean ones.
 TIMES = 20.0
 #: Entries from this length on may be misspelled by one edit.
@@ -186,11 +186,14 @@ def entries_of(words: set[str]) -> set[str]:
 def choose_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, times: float = TIMES) -> list[str]:
     """Entries at least ``times`` as frequent in toxic texts, each as long as it can be without losing 5 % of its texts."""
     pure = {e for e, n in toxic.items() if n / n_toxic >= times * (clean.get(e, 0) + 0.5) / n_clean}
+    longer_by_one = defaultdict(list)
+    for entry in pure:
+        longer_by_one[entry[:-1]].append(entry)
     chosen: set[str] = set()
     for entry in sorted(pure, key=len):
         if any(entry[:n] in chosen for n in range(SHORTEST, len(entry))):
             continue
-        while longer := [e for e in pure if len(e) == len(entry) + 1 and e.startswith(entry) and toxic[e] >= 0.95 * toxic[entry]]:
+        while longer := [e for e in longer_by_one[entry] if toxic[e] >= 0.95 * toxic[entry]]:
             entry = max(longer, key=lambda e: (toxic[e], e))
         chosen.add(entry)
     return sorted(e for e in chosen if not any(e[:n] in chosen for n in range(SHORTEST, len(e))))
@@ -220,18 +223,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     labels = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).cast("int").alias("toxic"))
     chosen = sample(labels.where("toxic = 1"), id_col, rows).unionByName(sample(labels.where("toxic = 0"), id_col, rows))
     texts = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text"))
-    texts = texts.join(small(chosen, 2 * rows, 16), id_col)
+    texts = texts.join(small(chosen, 2 * rows, 16), id_col).select("text", "toxic").distinct()  # copies prove nothing
+    texts = Workspace(spark, "toxicity").save(texts, "training")
     sizes = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Toxicity([])
     n_toxic, n_clean = sizes[1], sizes[0]
 
     every = lambda: lambda text: entries_of(set(WORDS.findall(text.lower())))
-    common = _counted(texts.where("toxic = 1"), every).where(F.col("n") >= max(LEAST_TEXTS, LEAST_SHARE * n_toxic))
-    toxic = {r.term: r.n for r in common.collect()}  # at most 1 / LEAST_SHARE times the entries of a text
-    shared = spark.sparkContext.broadcast(set(toxic))
-    known = lambda: lambda text: entries_of(set(WORDS.findall(text.lower()))) & shared.value
-    clean = {r.term: r.n for r in _counted(texts.where("toxic = 0"), known).collect()}
+    counted = _counted(texts, every)
+    common = counted.where((F.col("label") == 1) & (F.col("n") >= LEAST_TEXTS)).select("term", "n")
+    clean = counted.where("label = 0").select("term", F.col("n").alias("n_clean"))
+    both = common.join(clean, "term", "left").fillna(0, ["n_clean"])
+    pure = both.where(F.col("n") / n_toxic >= TIMES * (F.col("n_clean") + 0.5) / n_clean).collect()
+    toxic, clean = {r.term: r.n for r in pure}, {r.term: r.n_clean for r in pure}
     model = Toxicity(choose_entries(toxic, clean, n_toxic, n_clean))
 
     def matched():

@@ -185,6 +185,14 @@ def test_misspellings_that_training_lacks(spark):
     assert {r.word for r in new.select("word", score(F.col("text")).alias("p")).where("p >= 0.3").collect()} == {"idiot", "idi0t", "idiott", "mor0n"}
 
 
+def test_abuse_in_few_of_many_toxic_texts(spark):
+    # Made-up texts: "snollop" is the only abuse in 30 of 4000 toxic ones.
+    texts = [(k, f"w{k} is an {'snollop' if k < 30 else 'idiot'} there", 1) for k in range(4000)] + [(k, f"w{k} is an owl there", 0) for k in range(4000, 8000)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    score = toxicity.toxicity_of(spark, toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"), "doc_id", "text", "toxic"))
+    assert df.where((score(F.col("text")) >= 0.3) != (F.col("toxic") == 1)).count() == 0
+
+
 def test_language_on_held_out_texts(spark, data_dir, odd, none):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held = remainder("doc_id", 3) == 1
