@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -60,24 +62,45 @@ def find_entities(text: str) -> list[Span]:
     return found
 
 
+def placed_words(text: str, spans: list[Span]) -> list[tuple[int, int, str, int]]:
+    """(start, end, word, hash of its neighbours) of the words outside entities; entities are neighbours too."""
+    parts: list[tuple[int, int, bool]] = []
+    at = 0
+    for start, end in [*sorted((a, b) for _, a, b in spans), (len(text), len(text))]:
+        parts += ((*m.span(), True) for m in WORD.finditer(text, at, start))
+        parts.append((start, end, False))
+        at = max(at, end)
+    beside = ["", *(text[a:b] for a, b, _ in parts)]
+    return [(a, b, text[a:b].lower(), zlib.crc32(f"{beside[k]} {beside[k + 2]}".encode())) for k, (a, b, word) in enumerate(parts) if word]
+
+
+def hashed(name: str) -> int:
+    """A signed 64-bit number for an entity."""
+    number = zlib.crc32(name.lower().encode()) << 32 | zlib.adler32(name.encode())
+    return number - (number >> 63 << 64)
+
+
 def contexts(text: str) -> set[tuple[int, str | None, int]]:
-    """(entity, word near it, hash of that word's neighbours); (entity, None, 0) once for each entity."""
+    """(entity, word near it, hash of that word's neighbours); (entity, None, hash of the passage) for the entity itself."""
     out: set[tuple[int, str | None, int]] = set()
-    spans = find_entities(text)
-    for _, start, end in spans:
-        entity = zlib.crc32(text[start:end].lower().encode()) << 32 | zlib.adler32(text[start:end].encode())
-        entity -= entity >> 63 << 64  # as a signed number
-        out.add((entity, None, 0))
-        for low, high in ((max(0, start - CONTEXT), start), (end, min(len(text), end + CONTEXT))):
-            words = [m for m in WORD.finditer(text, low, high) if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-            for k, m in enumerate(words):
-                around = " ".join(w[0] for w in words[max(0, k - 1) : k + 2] if w is not m)
-                out.add((entity, m[0].lower(), zlib.crc32(around.encode())))
+    if spans := find_entities(text):
+        words = placed_words(text, spans)
+        starts = [w[0] for w in words]
+        for _, start, end in spans:
+            entity, low, high = hashed(text[start:end]), max(0, start - CONTEXT), end + CONTEXT
+            out.add((entity, None, zlib.crc32(text[low:high].encode())))
+            near = words[bisect_left(starts, low) : bisect_left(starts, high)]
+            out.update((entity, word, around) for _, stop, word, around in near if stop <= high)
     return out
 
 
 def disclosing_terms(docs: DataFrame, text_col: str) -> DataFrame:
-    """(term) of the words that disclose an entity, by counts over all texts."""
+    """(term, most) of the words that disclose an entity unless they stand in more than ``most`` different contexts.
+
+    A word's information about an entity reaches the part ``DISCLOSURE`` of the entity's own if
+    the entity is near in at least p ** (1 - DISCLOSURE) of the word's contexts, p being the
+    entity's share of the texts. Equal contexts and equal texts count once.
+    """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,18 +108,18 @@ def disclosing_terms(docs: DataFrame, text_col: str) -> DataFrame:
             found = [c for text in batch.column(0) for c in contexts(text.as_py())]
             yield pa.RecordBatch.from_arrays([pa.array([c[k] for c in found], t) for k, t in enumerate((pa.int64(), pa.string(), pa.int64()))], ["entity", "term", "around"])
 
-    seen = texts.mapInArrow(near, "entity long, term string, around long").groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
-    pairs = seen.groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
-    entities = pairs.where(F.col("term").isNull()).select("entity", F.col("n").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS)
-    often = pairs.where(F.col("term").isNotNull() & (F.col("different") >= LEAST_CONTEXTS) & (F.col("different") * 2 > F.col("n")))
-    return often.join(entities, "entity").select("term", "n", "n_entity")
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    seen = texts.mapInArrow(near, "entity long, term string, around long").distinct()
+    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("n"))
+    entities = pairs.where(F.col("term").isNull()).select("entity", F.least(F.lit(1.0), F.col("n") / max(1, total)).alias("share"))
+    often = pairs.where(F.col("term").isNotNull() & (F.col("n") >= LEAST_CONTEXTS)).join(entities, "entity")
+    return often.groupBy("term").agg(F.max(F.col("n") / F.pow("share", F.lit(1 - DISCLOSURE))).alias("most"))
 
 
-def _blocks(terms: DataFrame) -> list[list[str]]:
-    """The terms in bounded blocks for the executors."""
-    terms = terms.select("term").distinct()
+def _blocks(terms: DataFrame) -> list[list[tuple]]:
+    """The rows of different terms in bounded blocks for the executors."""
     blocks = -(-terms.count() // TERM_BLOCK)
-    return [[r[0] for r in terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k).collect()] for k in range(blocks)]
+    return [[tuple(r) for r in terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k).collect()] for k in range(blocks)]
 
 
 def learn_terms(docs: DataFrame, text_col: str, workspace) -> list[list[str]]:
@@ -104,20 +127,27 @@ def learn_terms(docs: DataFrame, text_col: str, workspace) -> list[list[str]]:
     candidates = workspace.save(disclosing_terms(docs, text_col), "candidates")
     chosen: list[list[str]] = []
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-    total = None
     for block in _blocks(candidates):
-        total = total or texts.count()
-        shared = docs.sparkSession.sparkContext.broadcast(set(block))
+        shared = docs.sparkSession.sparkContext.broadcast(dict(block))
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            most = shared.value
+            open_terms, seen = set(most), defaultdict(set)
             for batch in batches:
-                held = [t for text in batch.column(0) for t in shared.value.intersection(WORD.findall(text.as_py().lower()))]
-                yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], ["term"])
-
-        texts_with = texts.mapInArrow(count, "term string").groupBy("term").agg(F.count("*").alias("n_term"))
-        shared_information = F.log(F.col("n") * total / (F.col("n_term") * F.col("n_entity")))
-        telling = candidates.join(texts_with, "term").where(shared_information >= DISCLOSURE * F.log(total / F.col("n_entity")))
-        chosen += _blocks(telling)
+                for text in batch.column(0):
+                    text = text.as_py()
+                    if not open_terms.isdisjoint(WORD.findall(text.lower())):
+                        for _, _, word, around in placed_words(text, find_entities(text)):
+                            if word in open_terms:
+                                seen[word].add(around)
+                                if len(seen[word]) > most[word]:  # too many already, whatever other texts hold
+                                    open_terms.remove(word)
+            held = [(term, around) for term, found in seen.items() for around in found]
+            yield pa.RecordBatch.from_arrays([pa.array([h[0] for h in held], pa.string()), pa.array([h[1] for h in held], pa.int64())], ["term", "around"])
+
+        different = texts.mapInArrow(count, "term string, around long").distinct().groupBy("term").agg(F.count("*").alias("n"))
+        telling = different.join(candidates, "term").where("n <= most").select("term")
+        chosen += [[term for term, in rows] for rows in _blocks(workspace.save(telling, f"terms-{len(chosen)}"))]
     return chosen
 
 

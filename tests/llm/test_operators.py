@@ -134,6 +134,14 @@ def test_a_word_that_only_stands_with_one_entity_discloses_it(spark):
     assert privacy.learn_terms(df, "text", Workspace(spark, "privacy-test")) == [["zorblax"]]
 
 
+def test_copies_do_not_hide_a_disclosing_word(spark):
+    # Made-up texts: "zorblax" stands near one address in ten contexts, one of them in a text with many copies.
+    texts = [f"ask zorblax {name} at boss@corp.example.com" for name in "today again first twice later once soon never often daily".split()]
+    texts += texts[:1] * 1000 + [f"w{k} please write at p{k}@corp.example.com" for k in range(1000)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert privacy.learn_terms(df, "text", Workspace(spark, "privacy-test")) == [["zorblax"]]
+
+
 def test_shards_have_equal_bytes_and_no_gaps(odd, none, documents):
     table = documents.select("doc_id", F.crc32(F.col("text")).alias("content"), F.length("text").alias("n"), (F.octet_length("text") + 8).alias("size"))
     placed = sharding.kd_shards(table, ["n"], "content", "doc_id", "size", 6).toPandas()
