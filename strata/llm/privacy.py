@@ -80,17 +80,28 @@ def hashed(name: str) -> int:
     return number - (number >> 63 << 64)
 
 
-def contexts(text: str) -> set[tuple[int, str | None, int]]:
-    """(entity, word near it, hash of that word's neighbours); (entity, None, hash of the passage) for the entity itself."""
-    out: set[tuple[int, str | None, int]] = set()
+def groups_of(kind: str, entity: str) -> list[str]:
+    """What an entity is counted under besides itself: its kind, and the owner and domain of an email."""
+    owner, _, domain = entity.partition("@")
+    return [kind, f"{owner}@", f"@{domain}"] if domain else [kind]
+
+
+def contexts(text: str) -> set[tuple[int, bool, str | None, int]]:
+    """(entity, whether it is a group, word near it, hash of that word's neighbours).
+
+    The entity itself has the word None and the hash of its passage.
+    """
+    out: set[tuple[int, bool, str | None, int]] = set()
     if spans := find_entities(text):
         words = placed_words(text, spans)
         starts = [w[0] for w in words]
-        for _, start, end in spans:
-            entity, low, high = hashed(text[start:end]), max(0, start - CONTEXT), end + CONTEXT
-            out.add((entity, None, zlib.crc32(text[low:high].encode())))
-            near = words[bisect_left(starts, low) : bisect_left(starts, high)]
-            out.update((entity, word, around) for _, stop, word, around in near if stop <= high)
+        for kind, start, end in spans:
+            low, high = max(0, start - CONTEXT), end + CONTEXT
+            near = [w for w in words[bisect_left(starts, low) : bisect_left(starts, high)] if w[1] <= high]
+            for k, name in enumerate([text[start:end], *groups_of(kind, text[start:end])]):
+                entity = hashed(name)
+                out.add((entity, k > 0, None, zlib.crc32(text[low:high].encode())))
+                out.update((entity, k > 0, word, around) for _, _, word, around in near)
     return out
 
 
@@ -99,20 +110,22 @@ def disclosing_terms(docs: DataFrame, text_col: str) -> DataFrame:
 
     A word's information about an entity reaches the part ``DISCLOSURE`` of the entity's own if
     the entity is near in at least p ** (1 - DISCLOSURE) of the word's contexts, p being the
-    entity's share of the texts. Equal contexts and equal texts count once.
+    entity's share of the texts. Equal contexts and equal texts count once. Entities that stand in
+    a few texts only are judged by their groups; a group in most texts tells nothing.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [c for text in batch.column(0) for c in contexts(text.as_py())]
-            yield pa.RecordBatch.from_arrays([pa.array([c[k] for c in found], t) for k, t in enumerate((pa.int64(), pa.string(), pa.int64()))], ["entity", "term", "around"])
+            yield pa.RecordBatch.from_arrays([pa.array([c[k] for c in found], t) for k, t in enumerate((pa.int64(), pa.bool_(), pa.string(), pa.int64()))], ["entity", "grouped", "term", "around"])
 
     total = texts.select(F.xxhash64("text")).distinct().count()
-    seen = texts.mapInArrow(near, "entity long, term string, around long").distinct()
-    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("n"))
-    entities = pairs.where(F.col("term").isNull()).select("entity", F.least(F.lit(1.0), F.col("n") / max(1, total)).alias("share"))
-    often = pairs.where(F.col("term").isNotNull() & (F.col("n") >= LEAST_CONTEXTS)).join(entities, "entity")
+    seen = texts.mapInArrow(near, "entity long, grouped boolean, term string, around long").distinct()
+    pairs = seen.groupBy("entity", "grouped", "term").agg(F.count("*").alias("n"))
+    entities = pairs.where(F.col("term").isNull()).select("entity", "grouped", F.least(F.lit(1.0), F.col("n") / max(1, total)).alias("share"))
+    entities = entities.where("NOT grouped OR share <= 0.5")
+    often = pairs.where(F.col("term").isNotNull() & (F.col("n") >= LEAST_CONTEXTS)).join(entities, ["entity", "grouped"])
     return often.groupBy("term").agg(F.max(F.col("n") / F.pow("share", F.lit(1 - DISCLOSURE))).alias("most"))
 
 

@@ -142,6 +142,14 @@ def test_copies_do_not_hide_a_disclosing_word(spark):
     assert privacy.learn_terms(df, "text", Workspace(spark, "privacy-test")) == [["zorblax"]]
 
 
+def test_a_word_near_rare_entities_discloses_them(spark):
+    # Made-up texts: every address and number stands in one text only; "zorblax" stands near those of one domain.
+    texts = [f"ask zorblax {name} at {name}@zorb.example.com" for name in "today again first twice later".split()]
+    texts += [f"w{k} please write at p{k}@corp{k}.example.com" for k in range(40)] + [f"w{k} please write at {chr(97 + k % 20)}{chr(97 + k // 20)}" for k in range(40, 400)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert privacy.learn_terms(df, "text", Workspace(spark, "privacy-test")) == [["zorblax"]]
+
+
 def test_shards_have_equal_bytes_and_no_gaps(odd, none, documents):
     table = documents.select("doc_id", F.crc32(F.col("text")).alias("content"), F.length("text").alias("n"), (F.octet_length("text") + 8).alias("size"))
     placed = sharding.kd_shards(table, ["n"], "content", "doc_id", "size", 6).toPandas()
