@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import remainder, sample, text_chunks
+from strata.llm.shared import remainder, sample_each, text_chunks
 
 #: Buckets of hashed subwords, and length of their embeddings.
 BUCKETS, WIDTH = 1 << 15, 16
@@ -117,6 +117,7 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
 
 def fit_language_model(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Trains on about ``rows`` labelled texts at most, chosen by a hash of the id; whole texts count.
+    A rare language gives all its texts before a common one gives more.
 
     Rows without a text or label are left out. Raises ValueError if none remain.
     """
@@ -127,7 +128,7 @@ def fit_language_model(labelled: DataFrame, id_col: str, text_col: str, lang_col
             found = [(a.tobytes(), b.tobytes()) for a, b in bucket_shares(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.binary()), pa.array([x[1] for x in found], pa.binary()), batch.column(1)], ["buckets", "shares", "lang"])
 
-    chosen = sample(known, id_col, rows).select("text", "lang").mapInArrow(features, "buckets binary, shares binary, lang string")
+    chosen = sample_each(known, id_col, "lang", rows).select("text", "lang").mapInArrow(features, "buckets binary, shares binary, lang string")
     got = sorted(map(tuple, chosen.collect()))  # at most ``rows`` texts of at most BUCKETS shares
     if not got:
         raise ValueError("no labelled texts to learn languages from")

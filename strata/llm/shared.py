@@ -55,6 +55,17 @@ def sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     return df if share == 1.0 else df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def sample_each(df: DataFrame, key: str, group: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of ``df`` at most, as evenly from the few values of ``group`` as their rows allow."""
+    sizes = sorted((n, value) for value, n in df.groupBy(group).count().collect())
+    shares = []
+    for k, (n, value) in enumerate(sizes):
+        part = min(n, limit / (len(sizes) - k))
+        limit -= part
+        shares += F.lit(value), F.lit(int(part / n * (1 << 30)))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < F.create_map(*shares)[F.col(group)]) if shares else df
+
+
 def text_chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """UTF-8 bytes and row offsets of runs of rows, each about ``most`` bytes or one row; null is an empty text."""
     if texts.null_count:

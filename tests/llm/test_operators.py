@@ -209,6 +209,14 @@ def test_abuse_in_few_of_many_toxic_texts(spark):
     assert df.where((score(F.col("text")) >= 0.3) != (F.col("toxic") == 1)).count() == 0
 
 
+def test_a_rare_language_is_learned(spark):
+    # Made-up texts: 20 of 20,000 are in the second language.
+    df = spark.range(20000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 1000 == 7, "xx").otherwise("en").alias("lang"))
+    df = df.withColumn("text", F.concat(F.when(F.col("lang") == "xx", "zorbu klaxi mupti ").otherwise("the owl sat there "), F.col("doc_id")))
+    predict = language.language_of(spark, language.fit_language_model(df, "doc_id", "text", "lang", 400))
+    assert df.where((F.col("lang") == "xx") & (predict(F.col("text")).lang == "xx")).count() == 20
+
+
 def test_language_on_held_out_texts(spark, data_dir, odd, none):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held = remainder("doc_id", 3) == 1
