@@ -101,11 +101,11 @@ def _power_table(n: int) -> np.ndarray:
     return _powers
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word of a chunk, and the number of the first word of every row and of the end.
 
     A word is a longest run, within a row, of bytes that ``inside`` (256 booleans) holds;
-    A-Z count as a-z.
+    With ``fold`` A-Z count as a-z.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -117,7 +117,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tu
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    lower = np.where((data >= 65) & (data <= 90), data | 32, data)
+    lower = np.where((data >= 65) & (data <= 90), data | 32, data) if fold else data
     place = np.arange(len(data)) - starts[np.maximum(np.cumsum(first) - 1, 0)]
     place[~word] = 0
     codes = _BYTE_CODES[lower] * _power_table(int(place.max()) + 1)[place]
