@@ -54,17 +54,18 @@ class Symbols:
     def joined(self, joins: np.ndarray, needs_left: np.ndarray, needs_right: np.ndarray, times: bool) -> Symbols:
         """Symbols after each one i with ``joins[i]`` was joined to the next.
 
-        A border that was decided by looking at the neighbour too depends on the neighbour's words.
+        A border that was decided by looking at the neighbour too depends on the neighbour's
+        words. At the edge of a text it depends on there being none, so no window fixes it.
         """
         head = np.flatnonzero(np.append(True, ~joins))
         tail = np.append(head[1:], len(self.name)) - 1
         more = self.name[tail] if not times else (tail - head).astype(np.uint64)
         name = np.where(tail > head, mix(self.name[head] * np.uint64(5) + mix(more + _ODD)), self.name[head])
-        left, right = needs_left[head] & ~self.first[head], needs_right[tail] & ~np.append(self.first[1:], True)[tail]
-        return Symbols(
-            name, self.at[head], self.end[tail], np.where(left, self.low[head - 1], self.low[head]),
-            np.where(right, self.high[np.minimum(tail + 1, len(self.name) - 1)], self.high[tail]), self.first[head],
-        )
+        before = np.where(self.first[head], self.at[head] - 1, self.low[head - 1])
+        after = np.where(np.append(self.first, True)[tail + 1], self.end[tail] + 1, np.append(self.high, 0)[tail + 1])
+        low = np.where(needs_left[head], before, self.low[head])
+        high = np.where(needs_right[tail], after, self.high[tail])
+        return Symbols(name, self.at[head], self.end[tail], low, high, self.first[head])
 
 
 def recompress(words: np.ndarray, first: np.ndarray) -> Iterator[Symbols]:
@@ -86,7 +87,7 @@ def recompress(words: np.ndarray, first: np.ndarray) -> Iterator[Symbols]:
 def window_symbols(small: Symbols, starts: np.ndarray, width: int) -> np.ndarray:
     """The symbol that each window picks: the least by code of those its words fix, or -1."""
     begin, stop = np.searchsorted(small.low, starts), np.searchsorted(small.high, starts + width, "right")
-    rank = np.argsort(np.argsort(mix(small.name + _ODD), kind="stable"), kind="stable") if len(small.name) else small.at
+    rank = mix(small.name + _ODD)
     found = np.full(len(starts), -1)
     known = np.flatnonzero(stop > begin)
     level = np.frexp((stop - begin)[known])[1] - 1
@@ -115,8 +116,6 @@ def window_codes(words: np.ndarray, starts: np.ndarray, width: int, seed: int) -
 class Chunk:
     """The words of a run of texts: their codes, the first word of each text, the starts of whole windows."""
 
-    data: np.ndarray
-    offsets: np.ndarray
     rows: slice
     words: np.ndarray
     begins: np.ndarray
@@ -143,7 +142,7 @@ def chunks(texts: pa.Array, width: int) -> Iterator[Chunk]:
         words, begins = word_hashes(data, offsets, INSIDE, fold=False)
         rows, row = slice(row, row + len(offsets) - 1), row + len(offsets) - 1
         whole = np.arange(len(words)) + width <= np.repeat(begins[1:], np.diff(begins))
-        yield Chunk(data, offsets, rows, words, begins, np.flatnonzero(whole))
+        yield Chunk(rows, words, begins, np.flatnonzero(whole))
 
 
 def _signed(codes: np.ndarray) -> pa.Array:
@@ -163,7 +162,8 @@ def _symbol_rows(width: int):
                     if k == SMALL - 1:
                         picked = np.unique(window_symbols(now, c.starts, width))
                         picked = picked[picked >= 0]
-                        parts = [(now.name[picked], np.zeros(len(picked), np.uint64), now.at[picked], np.zeros(len(picked), np.int64))]
+                        name = mix(now.name[picked] + total[now.high[picked]] - total[now.low[picked]])
+                        parts = [(name, np.zeros(len(picked), np.uint64), now.at[picked], np.zeros(len(picked), np.int64))]
                     elif k in LARGE:
                         big = np.flatnonzero(now.end - now.at >= width)
                         parts.append((now.name[big], total[now.end[big]] - total[now.at[big]], now.at[big], (now.end - now.at)[big]))
@@ -178,12 +178,12 @@ def _symbol_rows(width: int):
     return rows
 
 
-def _marks(batch: pa.RecordBatch, c: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Places and sizes of the marks of a chunk's texts, counted in words of the chunk."""
-    lists = batch.column("marks").slice(c.rows.start, c.rows.stop - c.rows.start)
+def _marks(batch: pa.RecordBatch, rows: slice, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and sizes of the marks of some texts, counted in words from the first of them."""
+    lists = batch.column("marks").slice(rows.start, rows.stop - rows.start)
     counts = np.asarray(lists.value_lengths().fill_null(0))
     flat = lists.flatten()
-    at = np.asarray(flat.field("at")).astype(np.int64) + np.repeat(c.begins[:-1], counts)
+    at = np.asarray(flat.field("at")).astype(np.int64) + np.repeat(begins[:-1], counts)
     return at, np.asarray(flat.field("size")).astype(np.int64)
 
 
@@ -196,7 +196,7 @@ def _covered(n: int, at: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _again(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which windows stand earlier in the same text; windows come in order."""
+    """Which windows stand earlier in the same text, among windows given in order."""
     order = np.lexsort((b, a, text))
     same = (text[order][1:] == text[order][:-1]) & (a[order][1:] == a[order][:-1]) & (b[order][1:] == b[order][:-1])
     again = np.zeros(len(a), bool)
@@ -204,15 +204,22 @@ def _again(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return again
 
 
+def _spans(starts: np.ndarray, text_of: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of words that windows from successive starts cover together."""
+    head = np.flatnonzero(np.append(True, (np.diff(starts) > 1) | (np.diff(text_of[starts]) > 0))[: len(starts)])
+    tail = np.append(head[1:], len(starts))[: len(head)] - 1
+    return starts[head], starts[tail] - starts[head] + width
+
+
 def _window_rows(width: int):
-    """Maps texts with marks to the windows that only a comparison can decide."""
+    """Maps texts with marks to the windows that only a comparison can decide (size 0) and to repeats within a text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for c in chunks(batch.column("text"), width):
                 if not len(c.starts):
                     continue
-                at, size = _marks(batch, c)
+                at, size = _marks(batch, c.rows, c.begins)
                 shared, small = np.zeros(len(c.words) + 1, bool), c.small()
                 shared[at[size == 0]] = True
                 picked = window_symbols(small, c.starts, width)
@@ -222,53 +229,47 @@ def _window_rows(width: int):
                     known[a : a + n - width + 1] = 1
                 starts = c.starts[open_ & (known[c.starts] == 0)]
                 a, b = (window_codes(c.words, starts, width, seed) for seed in (1, 2))
-                row = c.text_of[starts]
-                new = ~_again(row, a, b)
-                row = row[new]
+                again = _again(c.text_of[starts], a, b)
+                at, size = _spans(starts[again], c.text_of, width)
+                at, size = np.append(starts[~again], at), np.append(np.zeros(np.count_nonzero(~again), np.int64), size)
+                row = c.text_of[at]
                 ids = [batch.column(c_).slice(c.rows.start).take(pa.array(row)) for c_ in DOC]
+                codes = [_signed(np.append(x[~again], np.zeros(len(at) - np.count_nonzero(~again), np.uint64))) for x in (a, b)]
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(a[new]), _signed(b[new]), *ids, pa.array((starts[new] - c.begins[row]).astype(np.int32))], ["a", "b", *DOC, "at"]
-                )
-
-    return rows
-
-
-def _kept_rows(width: int):
-    """Maps texts with marks to what is left of them."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for c in chunks(batch.column("text"), width):
-                a, b = (window_codes(c.words, c.starts, width, seed) for seed in (1, 2))
-                inner = c.starts[_again(c.text_of[c.starts], a, b)]
-                at, size = _marks(batch, c)
-                gone = _covered(len(c.words), np.append(at, inner), np.append(size, np.full(len(inner), width)))
-                texts, removed = _without(c, gone)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(c.rows.start, len(texts)), texts, pa.array(np.diff(c.begins)), pa.array(removed)],
-                    ["id", "kept", "n_words", "n_removed"],
+                    [*codes, *ids, pa.array((at - c.begins[row]).astype(np.int32)), pa.array(size.astype(np.int32))], ["a", "b", *DOC, "at", "size"]
                 )
 
     return rows
 
 
-def _without(c: Chunk, gone: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The texts without the words that are gone, joined by single spaces, and the number of those words."""
-    letters = INSIDE[c.data]
-    fresh = letters.copy()
-    fresh[1:] &= ~letters[:-1]
-    at = c.offsets[:-1][c.offsets[:-1] < len(c.data)]
-    fresh[at] = letters[at]
-    place = np.flatnonzero(fresh)
-    stay = letters.copy()
-    stay[letters] = ~gone[np.cumsum(fresh)[letters] - 1]
-    kept, row = place[~gone], c.text_of[~gone]
-    spaced = kept[1:][row[1:] == row[:-1]] - 1
-    data = c.data.copy()
-    data[spaced], stay[spaced] = 32, True
-    ends = np.append(0, np.cumsum(stay))[c.offsets].astype(np.int64)
-    texts = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data[stay].tobytes())])
-    return texts.cast(pa.string()), np.bincount(c.text_of[gone], minlength=len(ends) - 1)
+def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Maps texts with marks, spans of words to remove, to what is left of them."""
+    for batch in batches:
+        row = 0
+        for data, offsets in text_chunks(batch.column("text")):
+            letters = INSIDE[data]
+            fresh = letters.copy()
+            fresh[1:] &= ~letters[:-1]
+            heads = offsets[:-1][offsets[:-1] < len(data)]
+            fresh[heads] = letters[heads]
+            place = np.flatnonzero(fresh)
+            begins = np.searchsorted(place, offsets)
+            text_of = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+            gone = _covered(len(place), *_marks(batch, slice(row, row + len(offsets) - 1), begins))
+            stay = letters.copy()
+            stay[letters] = ~gone[np.cumsum(fresh)[letters] - 1]
+            kept, texts = place[~gone], text_of[~gone]
+            spaces = kept[1:][texts[1:] == texts[:-1]] - 1
+            joined = data.copy()
+            joined[spaces], stay[spaces] = 32, True
+            ends = np.append(0, np.cumsum(stay))[offsets].astype(np.int64)
+            left = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(joined[stay].tobytes())])
+            removed = np.bincount(text_of[gone], minlength=len(ends) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").slice(row, len(left)), left.cast(pa.string()), pa.array(np.diff(begins)), pa.array(removed)],
+                ["id", "kept", "n_words", "n_removed"],
+            )
+            row += len(left)
 
 
 def without_repeats(docs: DataFrame, id_col: str, text_col: str, width: int = 20) -> DataFrame:
@@ -294,14 +295,15 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, width: int = 20
     shared = work.save(shared, "shared")
 
     marked = texts.join(shared.groupBy(*DOC).agg(marks), DOC, "left")
-    windows = work.save(marked.select("text", *DOC, "marks").mapInArrow(_window_rows(width), "a long, b long, doc long, code int, at int"), "windows")
-    codes = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("doc").alias("earliest")).where("n > 1").drop("n")
-    repeated = windows.join(codes, ["a", "b"]).where("doc > earliest").select(*DOC, "at", F.lit(width).alias("size"))
-    repeated = repeated.unionByName(shared.where("size > 0"))
+    windows = work.save(marked.select("text", *DOC, "marks").mapInArrow(_window_rows(width), "a long, b long, doc long, code int, at int, size int"), "windows")
+    single = windows.where("size = 0").drop("size")
+    codes = single.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("doc").alias("earliest")).where("n > 1").drop("n")
+    repeated = single.join(codes, ["a", "b"]).where("doc > earliest").select(*DOC, "at", F.lit(width).alias("size"))
+    repeated = repeated.unionByName(shared.where("size > 0")).unionByName(windows.where("size > 0").select(*DOC, "at", "size"))
 
     final = texts.join(repeated.groupBy(*DOC).agg(marks), DOC, "left").select("id", "text", "marks")
     kind = docs.schema[id_col].dataType.simpleString()
-    return final.mapInArrow(_kept_rows(width), f"id {kind}, kept string, n_words long, n_removed long").withColumnRenamed("id", id_col)
+    return final.mapInArrow(_kept_rows, f"id {kind}, kept string, n_words long, n_removed long").withColumnRenamed("id", id_col)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,6 +46,9 @@ def test_repeats_equal_a_search_of_all_windows(spark, odd, none):
     df = spark.createDataFrame(made, "doc_id long, text string").repartition(7)
     assert rows(without_repeats(df, "doc_id", "text")) == searched(made)
     assert rows(without_repeats(df, "doc_id", "text", 7)) == searched(made, 7)
+    # Made-up copies that start or end with their text, where windows see no neighbours.
+    cuts = [(i, " ".join(base[4].split()[a : a + 24])) for i, a in enumerate(range(0, 276, 3))] + [(999, base[4])]
+    assert rows(without_repeats(spark.createDataFrame(cuts, "doc_id long, text string"), "doc_id", "text")) == searched(cuts)
     assert rows(without_repeats(odd, "doc_id", "text")) == searched([(r.doc_id, r.text) for r in odd.collect()])
     assert without_repeats(none, "doc_id", "text").count() == 0
 
