@@ -272,6 +272,11 @@ def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += len(left)
 
 
+def _again_elsewhere(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys of several rows, each with the smallest document that has it."""
+    return rows.groupBy(*key).agg(F.count("*").alias("n"), F.min("doc").alias("earliest")).where("n > 1").drop("n")
+
+
 def without_repeats(docs: DataFrame, id_col: str, text_col: str, width: int = 20) -> DataFrame:
     """Every text without the words that lie in a repeated window: (``id_col``, kept, n_words, n_removed).
 
@@ -288,18 +293,23 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, width: int = 20
                         F.hash(text_col).alias("code"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     marks = F.collect_list(F.struct("at", "size")).alias("marks")
 
+    # Names and codes that occur again are stored first: a join with them can then split the rows of a frequent one.
     found = texts.mapInArrow(_symbol_rows(width), "name long, check long, doc long, code int, at int, size int")
     found = work.save(found, "symbols")
-    names = found.groupBy("name", "check").agg(F.count("*").alias("n"), F.min("doc").alias("earliest")).where("n > 1").drop("n")
-    shared = found.join(names, ["name", "check"]).where("size = 0 OR doc > earliest").select(*DOC, "at", "size")
-    shared = work.save(shared, "shared")
+    names = work.save(_again_elsewhere(found, "name", "check"), "names")
+    shared = work.save(found.join(names, ["name", "check"]).where("size = 0 OR doc > earliest").select(*DOC, "at", "size"), "shared")
+    work.drop("symbols")
 
     marked = texts.join(shared.groupBy(*DOC).agg(marks), DOC, "left")
-    windows = work.save(marked.select("text", *DOC, "marks").mapInArrow(_window_rows(width), "a long, b long, doc long, code int, at int, size int"), "windows")
-    single = windows.where("size = 0").drop("size")
-    codes = single.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("doc").alias("earliest")).where("n > 1").drop("n")
+    windows = marked.select("text", *DOC, "marks").mapInArrow(_window_rows(width), "a long, b long, doc long, code int, at int, size int")
+    windows = work.save(windows, "windows")
+    single = windows.where("size = 0")
+    codes = work.save(_again_elsewhere(single, "a", "b"), "codes")
     repeated = single.join(codes, ["a", "b"]).where("doc > earliest").select(*DOC, "at", F.lit(width).alias("size"))
-    repeated = repeated.unionByName(shared.where("size > 0")).unionByName(windows.where("size > 0").select(*DOC, "at", "size"))
+    for spans in (shared, windows):
+        repeated = repeated.unionByName(spans.where("size > 0").select(*DOC, "at", "size"))
+    repeated = work.save(repeated, "repeated")
+    work.drop("windows")
 
     final = texts.join(repeated.groupBy(*DOC).agg(marks), DOC, "left").select("id", "text", "marks")
     kind = docs.schema[id_col].dataType.simpleString()
