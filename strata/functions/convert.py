@@ -16,10 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Text for SQL string literals; \\z ends a value where $ would still allow a line break.
+INTEGER = r"^[+-]?[0-9]+\\z"
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.missing import quote
 
-DAY_FIRST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\\2([0-9]{4})$"
-ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+DAY_FIRST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\\2([0-9]{4})\\z"
+ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\\z"
 
 
 def parse_day_first_sql(expr: str) -> str:
