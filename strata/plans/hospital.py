@@ -17,6 +17,7 @@ from strata.context import load_context, snapshot_context, stage_context
 from strata.operators.history import history_as_of
 from strata.operators.quality import Check, run_checks
 from strata.plans import replay, steps
+from strata.plans.backfill import history_table, stage_table
 from strata.plans.entities import CHARGES, HOSPITAL, hospital_entity
 from strata.sources.store import PublishInterrupted, TableStore
 
@@ -27,22 +28,13 @@ def _last_day(spark: SparkSession, source_dir: str, store: TableStore) -> date:
     return replay.hospital_days(spark, source_dir)[-1]
 
 
-def hospital_warehouse(spark: SparkSession, source_dir: str, entities=HOSPITAL, through: date | None = None) -> TableStore:
-    """The shared hospital warehouse with daily runs and snapshots done through ``through``."""
-    store = replay.store_for(spark, source_dir, SHARED)
-    replay.replay_hospital(spark, source_dir, store, entities=entities, through=through)
-    return store
-
-
 # -- raw loads ---------------------------------------------------------------
 
 def hospital_raw(spark: SparkSession, source_dir: str, entity: str, day: date | None = None) -> DataFrame:
     """The hospital raw table of ``entity`` as loaded for ``day`` (default: the last file day)."""
     e = hospital_entity(entity)
     store = replay.store_for(spark, source_dir, SHARED)
-    day = day or _last_day(spark, source_dir, store)
-    replay.replay_hospital(spark, source_dir, store, through=day)
-    df = store.read(steps.RAW, e.name, as_of=load_context(day).tag)
+    df = replay.load_raw(spark, source_dir, store, "hospital", e, replay.hospital_load_step, day or _last_day(spark, source_dir, store))
     return df if df is not None else spark.createDataFrame([], e.raw_schema)
 
 
@@ -69,10 +61,8 @@ def hospital_raw_transactions(spark: SparkSession, source_dir: str, day: date |
 # -- stage tables ------------------------------------------------------------
 
 def hospital_stage(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    e = hospital_entity(entity)
-    store = hospital_warehouse(spark, source_dir)
-    df = store.read(steps.STAGE, e.name)
-    return df if df is not None else spark.createDataFrame([], e.raw_schema)
+    """The final stage table of ``entity``, as loading every daily file and replacing its rows leaves it."""
+    return stage_table(spark, source_dir, hospital_entity(entity))
 
 
 def hospital_stage_doctors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,8 +107,7 @@ def hospital_stage_full_refresh(spark: SparkSession, source_dir: str, day: date
 
 def hospital_transaction_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every charge, versioned on status, payment method and amount."""
-    store = hospital_warehouse(spark, source_dir)
-    return steps.read_history(store, replay.HOSPITAL_HISTORY, stage_schema=CHARGES.raw_schema)
+    return history_table(spark, source_dir, CHARGES)
 
 
 def hospital_history_as_of(
@@ -168,12 +157,9 @@ def hospital_load_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hospital_stage_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unique and not-null checks on the four hospital stage keys."""
-    store = hospital_warehouse(spark, source_dir)
     parts = []
     for e in HOSPITAL:
-        stage = store.read(steps.STAGE, e.name)
-        if stage is None:
-            stage = spark.createDataFrame([], e.raw_schema)
+        stage = stage_table(spark, source_dir, e)
         parts.append(run_checks(e.name, stage, [Check(e.key, "unique"), Check(e.key, "not_null")]))
     out = parts[0]
     for p in parts[1:]:

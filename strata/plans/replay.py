@@ -110,6 +110,27 @@ def run_parallel(fn: Callable, items: Iterable, parallel: bool, workers: int = 8
         return list(pool.map(fn, items))
 
 
+def load_raw(
+    spark: SparkSession, source_dir: str, store: TableStore, domain: str, entity, load_step: Callable, day: date
+) -> DataFrame | None:
+    """The raw table of one entity as loaded for ``day``, loading no other entity and no stage.
+
+    After a failed load the table still holds the batch before it, so earlier days are loaded
+    only until one succeeds.
+    """
+    configure_session(spark)
+    with replay_lock(store, domain):
+        progress = progress_for(store, domain)
+        days = retail_days(spark, source_dir) if domain == "retail" else hospital_days(spark, source_dir)
+        for d in reversed([d for d in days if d <= day]):
+            key = f"{d}_{entity.name}_load"
+            if progress.get(key) is None:
+                progress.put(key, load_step(spark, source_dir, store, entity, d))
+            if progress.get(key)["load_ok"]:
+                break
+        return store.read(steps.RAW, entity.name, as_of=load_context(day).tag)
+
+
 # -- retail ------------------------------------------------------------------
 
 def retail_load_step(spark: SparkSession, source_dir: str, store: TableStore, entity: RetailEntity, day: date) -> dict:

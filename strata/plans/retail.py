@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.context import load_context, stage_context
 from strata.operators.quality import source_freshness
 from strata.plans import replay, steps
+from strata.plans.backfill import history_table, stage_table
 from strata.plans.entities import CUSTOMERS, ORDERS, RETAIL, RetailEntity, retail_entity
 from strata.sources.store import PublishInterrupted, TableStore
 
@@ -27,18 +28,6 @@ def _last_day(spark: SparkSession, source_dir: str, store: TableStore) -> date:
     return replay.retail_days(spark, source_dir)[-1]
 
 
-def retail_warehouse(
-    spark: SparkSession,
-    source_dir: str,
-    entities: tuple[RetailEntity, ...] = RETAIL,
-    through: date | None = None,
-) -> TableStore:
-    """The shared retail warehouse with the daily runs done through ``through`` (default: all)."""
-    store = replay.store_for(spark, source_dir, SHARED)
-    replay.replay_retail(spark, source_dir, store, entities=entities, through=through)
-    return store
-
-
 # -- raw loads ---------------------------------------------------------------
 
 def retail_raw(spark: SparkSession, source_dir: str, entity: str, day: date | None = None) -> DataFrame:
@@ -48,9 +37,7 @@ def retail_raw(spark: SparkSession, source_dir: str, entity: str, day: date | No
     """
     e = retail_entity(entity)
     store = replay.store_for(spark, source_dir, SHARED)
-    day = day or _last_day(spark, source_dir, store)
-    replay.replay_retail(spark, source_dir, store, through=day)
-    df = store.read(steps.RAW, e.name, as_of=load_context(day).tag)
+    df = replay.load_raw(spark, source_dir, store, "retail", e, replay.retail_load_step, day or _last_day(spark, source_dir, store))
     return df if df is not None else spark.createDataFrame([], e.contract.schema)
 
 
@@ -87,11 +74,8 @@ def retail_raw_transactions(spark: SparkSession, source_dir: str, day: date | No
 # -- stage tables ------------------------------------------------------------
 
 def retail_stage(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    """The final stage table of ``entity`` after every daily file was loaded and merged."""
-    e = retail_entity(entity)
-    store = retail_warehouse(spark, source_dir)
-    df = store.read(steps.STAGE, e.name)
-    return df if df is not None else spark.createDataFrame([], e.contract.schema)
+    """The final stage table of ``entity``, as loading and merging every daily file leaves it."""
+    return stage_table(spark, source_dir, retail_entity(entity))
 
 
 def retail_stage_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,11 +139,8 @@ def retail_stage_full_refresh(spark: SparkSession, source_dir: str, day: date |
 # -- history -----------------------------------------------------------------
 
 def retail_history(spark: SparkSession, source_dir: str, entity: RetailEntity) -> DataFrame:
-    """Type-2 history of a retail stage table, snapshot at 02:00 after each day's stage run."""
-    store = retail_warehouse(spark, source_dir)
-    days = replay.retail_days(spark, source_dir)
-    replay.replay_retail_history(store, entity, days)
-    return steps.read_history(store, f"{entity.name}_history", stage_schema=entity.contract.schema)
+    """Type-2 history of a retail stage table, as snapshots at 02:00 after each day's stage run leave it."""
+    return history_table(spark, source_dir, entity)
 
 
 def retail_order_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -156,17 +156,7 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
     """
     lines = lines.where(F.col(day_col).isin(*days))
     retail = isinstance(entity, RetailEntity)
-    if retail:
-        failed_sql = []
-        for f in entity.business_fields:
-            if f.name in lines.columns:
-                conv = convert_sql(null_tokens_sql(quote(f.name)), f.dtype)
-                if conv.failed != "false":
-                    failed_sql.append(conv.failed)
-        failed = F.expr(" OR ".join(failed_sql)) if failed_sql else F.lit(False)
-        per_day = _day_rule_counts(lines, entity, failed, day_col)
-    else:
-        per_day = _day_key_counts(lines, entity.key, day_col)
+    per_day = day_counts(lines, entity, day_col)
     counts = {r[day_col]: (int(r["n"]), int(r["bad"])) for r in per_day}
     names = RULE_COUNTS if retail else KEY_COUNTS
     rules = {r[day_col]: {k: int(r[k]) for k in names} for r in per_day}
@@ -193,6 +183,15 @@ def load_days(store: TableStore, entity, lines: DataFrame, days: list[date], day
     return out
 
 
+def day_counts(lines: DataFrame, entity, day_col: str = "extract_date") -> list:
+    """Per file day: lines (``n``), lines that do not convert (``bad``) and what breaks the rules of stage."""
+    if not isinstance(entity, RetailEntity):
+        return _day_key_counts(lines, entity.key, day_col)
+    flags = [convert_sql(null_tokens_sql(quote(f.name)), f.dtype).failed for f in entity.business_fields if f.name in lines.columns]
+    flags = [flag for flag in flags if flag != "false"]
+    return _day_rule_counts(lines, entity, F.expr(" OR ".join(flags)) if flags else F.lit(False), day_col)
+
+
 RULE_COUNTS = ("rows", "key_bytes", "null_key", "repeated_key", "null_required", "too_long", "overflow")
 
 
