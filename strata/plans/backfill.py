@@ -30,9 +30,13 @@ from strata.plans import steps
 from strata.plans.entities import HospitalEntity, RetailEntity
 from strata.plans.replay import replay_lock, store_for
 from strata.sources.extracts import DAY, extract_span, read_source
-from strata.sources.store import TableStore
+from strata.sources.store import Commit, TableStore
 
 Entity = RetailEntity | HospitalEntity
+PART = "part"
+#: Bytes of source files for each part of a stage table, and the parts of a small one.
+PART_BYTES = 256 << 20
+LEAST_PARTS = 8
 
 
 def fingerprints(lines: DataFrame) -> dict[str, str]:
@@ -158,17 +162,44 @@ def _update(spark: SparkSession, source_dir: str, layer: str, name: str, entity:
     return store
 
 
+def parts_for(size: int) -> int:
+    """Parts of a stage table whose source has ``size`` bytes: a power of two that keeps them near PART_BYTES."""
+    return max(LEAST_PARTS, 1 << max(0, size // PART_BYTES).bit_length())
+
+
+def merge_parts(store: TableStore, name: str, batch: DataFrame, entity: Entity, tag: str, count: int, latest: Commit | None, extra: dict) -> None:
+    """Merges a batch into the stage table, which lies in ``count`` parts by a hash of the key.
+
+    Only parts that hold a key of the batch are read and written; the new version points to
+    the files of the others. Without ``latest`` the batch is the table.
+    """
+    part = F.pmod(F.xxhash64(entity.key), F.lit(count)).cast("int")
+    keep: dict[str, str] = {}
+    if latest:
+        hit = {str(r[0]) for r in batch.select(part).distinct().collect()}
+        keep = {k: path for k, path in latest.parts.items() if k not in hit}
+        old = [path for k, path in latest.parts.items() if k in hit]
+        if old:
+            target = store.spark.read.schema(latest.schema).parquet(*old)
+            if isinstance(entity, RetailEntity):
+                batch = merge_upsert(target, batch, [entity.key], preserve=CREATION_COLUMNS)
+            else:
+                batch = delete_insert_upsert(target, batch, [entity.key])
+    dealt = batch.withColumn(PART, part).repartition(PART)
+    store.publish_parts(dealt, steps.STAGE, name, tag, PART, keep, {**extra, "part_count": count})
+
+
 def stage_table(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
     """The stage table of one entity after all its daily files; no other entity is read."""
     name = f"{_domain(entity)}_{entity.name}"
 
     def merge(store: TableStore, rows: DataFrame, goes_on: bool, tag: str, extra: dict) -> None:
-        target, batch = store.read(steps.STAGE, name) if goes_on else None, newest_rows(rows, entity)
-        if isinstance(entity, RetailEntity):
-            merged = merge_upsert(target, batch, [entity.key], preserve=CREATION_COLUMNS)
-        else:
-            merged = delete_insert_upsert(target, batch, [entity.key])
-        store.publish(merged, steps.STAGE, name, tag, extra=extra)
+        latest = store.latest(steps.STAGE, name) if goes_on else None
+        needed = parts_for(store.files.size(f"{source_dir.rstrip('/')}/{entity.source}.parquet"))
+        count = latest.stats["part_count"] if latest else needed
+        if needed > 4 * count:
+            latest, count, rows = None, needed, merged_rows(read_source(spark, source_dir, entity.source), entity)
+        merge_parts(store, name, newest_rows(rows, entity), entity, tag, count, latest, extra)
 
     return _update(spark, source_dir, steps.STAGE, name, entity, merge).read(steps.STAGE, name)
 

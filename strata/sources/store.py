@@ -48,6 +48,15 @@ class Commit:
     def name(self) -> str:
         return f"{self.tag}-{self.attempt}"
 
+    @property
+    def parts(self) -> dict[str, str]:
+        """Folder of each part, for a version written in parts."""
+        return self.stats.get("parts", {})
+
+    @property
+    def paths(self) -> list[str]:
+        return sorted(self.parts.values()) or [self.path]
+
 
 class PublishInterrupted(RuntimeError):
     """Raised by an interrupt hook to stop a job part-way through a write."""
@@ -173,6 +182,31 @@ class TableStore:
             commits.append(commit)
         return commits
 
+    def publish_parts(self, df: DataFrame, layer: str, name: str, tag: str, part: str, keep: dict[str, str], extra: dict | None = None) -> Commit:
+        """A new version from rewritten parts, one for each value of column ``part``, and folders kept as they are.
+
+        ``keep`` maps the values of the parts that stay to their folders, as ``Commit.parts``
+        of an earlier version names them.
+        """
+        attempt = uuid.uuid4().hex[:12]
+        base = self.table_path(layer, name)
+        data_path = f"{base}/{DATA}/{tag}-{attempt}"
+        try:
+            df.write.mode("errorifexists").partitionBy(part).parquet(data_path)
+            self._fire("written", layer, name, tag)
+        except BaseException:
+            self.files.delete_tree(data_path)
+            raise
+        written = {n.split("=", 1)[1]: f"{data_path}/{n}" for n in self.files.list_names(data_path) if n.startswith(f"{part}=")}
+        schema, stats = df.drop(part).schema, {**(extra or {}), "parts": {**keep, **written}}
+        record = {"tag": tag, "attempt": attempt, "mode": "replace", "schema": schema.json(), "stats": stats}
+        self.files.write_text(f"{base}/{COMMITS}/{tag}-{attempt}.json", json.dumps(record))
+        commit = Commit(tag, attempt, "replace", data_path, schema, stats)
+        with self._lock:
+            self._load_commits(base).setdefault(f"{tag}-{attempt}.json", commit)
+        self._fire("committed", layer, name, tag)
+        return commit
+
     def branch_from(self, other: "TableStore", layer: str, name: str, as_of: str | None = None) -> bool:
         """Start this store's table from ``other``'s table as of a tag, without copying data.
 
@@ -263,7 +297,7 @@ class TableStore:
         if not parts:
             return None
         schema = parts[0].schema
-        return self.spark.read.schema(schema).parquet(*[c.path for c in parts])
+        return self.spark.read.schema(schema).parquet(*[path for c in parts for path in c.paths])
 
     def row_count(self, layer: str, name: str, as_of: str | None = None) -> int | None:
         """Rows of the table from commit records, when every version recorded it."""

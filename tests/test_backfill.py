@@ -94,3 +94,20 @@ def test_fingerprints_follow_values_and_not_their_order(spark):
     code = lambda lines: backfill.fingerprints(spark.createDataFrame(lines, "a string, b string").withColumn("extract_date", F.lit(date(2024, 3, 1))))
     assert code([("x", "y"), ("z", None)]) == code([("z", None), ("x", "y")])
     assert len({str(code(c)) for c in ([("x", None)], [(None, "x")], [("x", None)] * 2, [("x", "")])}) == 4
+
+
+@pytest.mark.parametrize("entity, fields", [(CUSTOMERS, CUSTOMER_FIELDS), (CHARGES, CHARGES.columns)])
+def test_a_small_batch_leaves_the_files_of_other_parts(spark, scratch, entity, fields):
+    key = fields[0]
+    write_days(spark, scratch, entity, fields, {1: [{key: f"k{i}", "status": "on"} for i in range(200)]})
+    assert backfill.stage_table(spark, scratch, entity).count() == 200
+    write_days(spark, scratch, entity, fields, {1: [{key: f"k{i}", "status": "on"} for i in range(200)], 2: [{key: "k7", "status": "off"}]})
+    found = {r[0]: r[1] for r in backfill.stage_table(spark, scratch, entity).select(key, "status").collect()}
+    assert found == {f"k{i}": "off" if i == 7 else "on" for i in range(200)}
+    first, second = replay.store_for(spark, scratch, "backfill").commits("stage", f"{'retail' if entity is CUSTOMERS else 'hospital'}_{entity.name}")
+    assert len(first.parts) == len(second.parts) == backfill.LEAST_PARTS
+    assert sum(first.parts[k] != second.parts[k] for k in first.parts) == 1
+
+
+def test_parts_grow_with_the_source():
+    assert [backfill.parts_for(size) for size in (0, 1 << 30, 100 << 30)] == [8, 8, 512]
