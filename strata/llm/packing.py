@@ -14,6 +14,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -32,7 +34,7 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and the word after it: a byte-level tokenizer never joins tokens across the end of a word.
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, part int, number long"
+PIECES = "doc_id long, start long, length long, doc_tokens long, {content}, part int, number long"
 
 
 class UnitIds:
@@ -49,7 +51,7 @@ class UnitIds:
             self.known, self.size = {}, 0
         for batch in byte_batches(sorted(set().union(*split).difference(self.known))):
             for unit, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                self.known[unit] = ids = np.array(found.ids, "<u4").tobytes()
+                self.known[unit] = ids = struct.pack(f"<{len(found.ids)}I", *found.ids)
                 self.size += len(unit) + len(ids) + 180
         return [b"".join(map(self.known.__getitem__, units)) for units in split]
 
@@ -70,8 +72,9 @@ def harmonic_cuts(tokens: int, capacity: int) -> tuple[int, ...]:
     return tuple(cuts)
 
 
-def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int, capacity: int, checksums: bool) -> DataFrame:
     """Documents as pieces of harmonic sizes with their ids; ``number`` counts a task's pieces of each size."""
+    name, kind, content = ("ids_crc32", pa.int64(), zlib.crc32) if checksums else ("ids", pa.binary(), bytes)
     source = tokenizer_source(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -86,14 +89,14 @@ def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str
                     n = len(ids) // 4
                     sizes = [capacity] * (n // capacity) + list(harmonic_cuts(n % capacity, capacity))
                     for start, size in zip(accumulate([0, *sizes]), sizes):
-                        out.append((key, start, size, n, ids[4 * start : 4 * (start + size)], part, seen[size]))
+                        out.append((key, start, size, n, content(ids[4 * start : 4 * (start + size)]), part, seen[size]))
                         seen[size] += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()))],
-                    ["doc_id", "start", "length", "doc_tokens", "ids", "part", "number"],
+                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), kind, pa.int32(), pa.int64()))],
+                    ["doc_id", "start", "length", "doc_tokens", name, "part", "number"],
                 )
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(cut, PIECES)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(cut, PIECES.format(content=f"{name} {'long' if checksums else 'binary'}"))
 
 
 def place_rest(totals: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
@@ -115,17 +118,17 @@ def place_rest(totals: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return placed
 
 
-def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int = 0, capacity: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int = 0, capacity: int = 1024, checksums: bool = False) -> DataFrame:
     """Packs every text, followed by ``end_id``, into sequences of at most ``capacity`` tokens.
 
     Gives a row for each piece: doc_id, start (tokens of its document before it), length,
     doc_tokens, ids (little-endian unsigned 32-bit numbers), sequence_id and offset (place in the
-    sequence). Sequences are numbered from 0 and have no gaps inside. A null or empty text is
+    sequence). With ``checksums`` the CRC-32 of the ids, ids_crc32, takes their place. Sequences are numbered from 0 and have no gaps inside. A null or empty text is
     ``end_id`` alone. Rows with the same id are documents of their own; other columns are
     ignored. No documents give no rows.
     """
     spark = docs.sparkSession
-    pieces = Workspace(spark, "packing").save(tokenized_pieces(docs, id_col, text_col, tokenizer, end_id, capacity), "pieces")
+    pieces = Workspace(spark, "packing").save(tokenized_pieces(docs, id_col, text_col, tokenizer, end_id, capacity, checksums), "pieces")
     counts = pieces.groupBy("length", "part").count()
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = Workspace(spark, "packing-counts").save(counts.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))), "begins")
@@ -142,7 +145,7 @@ def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: in
         .join(F.broadcast(classes), "length")
         .join(F.broadcast(rest), ["length", "rank"], "left")
         .select(
-            "doc_id", "start", "length", "doc_tokens", "ids",
+            "doc_id", "start", "length", "ids_crc32" if checksums else "ids", "doc_tokens",
             F.coalesce("rest_id", F.col("first") + F.floor(rank / per)).alias("sequence_id"),
             F.coalesce("rest_offset", rank % per * F.col("length")).alias("offset"),
         )
@@ -152,9 +155,4 @@ def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: in
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, each piece with a checksum of its ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return with_checksums(pack(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), checksums=True)
