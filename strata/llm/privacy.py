@@ -24,8 +24,9 @@ from strata.llm.shared import Workspace
 
 #: Kinds of personal data in the order in which spans are listed; ``term`` is a disclosing word.
 KINDS = ("email", "ip", "card", "phone", "term")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+OWNER = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
@@ -47,13 +48,27 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def find_emails(text: str) -> Iterator[Span]:
+    """Emails from left to right: each @ with a domain behind it, and the owner's characters before it."""
+    at, done = text.find("@"), 0
+    while at >= 0:
+        start = at
+        while start > done and text[start - 1] in OWNER:
+            start -= 1
+        found = DOMAIN.match(text, at) if start < at else None
+        if found:
+            yield "email", start, found.end()
+        done = found.end() if found else at + 1
+        at = text.find("@", done)
+
+
 def find_entities(text: str) -> list[Span]:
     """(kind, start, end) of personal data by its form, in the order of kinds."""
     found: list[Span] = []
     if "@" in text:
-        found += (("email", *m.span()) for m in EMAIL.finditer(text))
+        found += find_emails(text)
     if DIGIT.search(text):
-        found += (("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+        found += (("ip", *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))))
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 13 and 13 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and passes_luhn(digits):
                 found.append(("card", *m.span()))
