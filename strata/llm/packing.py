@@ -49,7 +49,7 @@ class UnitIds:
         split = [UNIT.findall(text or "") for text in texts]
         if self.size > MEMORY_BYTES:
             self.known, self.size = {}, 0
-        for batch in byte_batches(sorted(set().union(*split).difference(self.known))):
+        for batch in byte_batches(set().union(*split).difference(self.known)):
             for unit, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
                 self.known[unit] = ids = struct.pack(f"<{len(found.ids)}I", *found.ids)
                 self.size += len(unit) + len(ids) + 180
