@@ -5,7 +5,8 @@ are one set from the start. For the others the n-grams are dealt into parts by h
 parts than two linked sets of that size can differ in, so linked sets have equal parts. A part's
 content is a token:
 
-1. A matrix holds the tokens that several sets share; most sets share none and are done.
+1. A matrix holds the tokens that several sets share. A set that has fewer of them than it must
+   have in common with any linked set is done; most sets are, also those that share a passage only.
 2. Similar sets are partitioned into groups: each set is compared with the two sets that share
    most tokens with it, among the one richest in shared tokens for each token, and linked sets
    form a group.
@@ -89,11 +90,11 @@ class Bands:
         self.equal = 2 + np.minimum(np.ceil(empty + 3 * np.sqrt(empty)), differ // 4 + 1).astype(np.int64)
         self.parts = differ + self.equal
 
-    def tokens(self, grams: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(row, token) for the sets' own and next larger band.
+    def dealt(self, grams: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The sets' parts in their own, then in the next larger band.
 
-        Empty parts are alike everywhere and make no tokens, but for a set with so many of them
-        that it might have no other part in common with a linked set.
+        (band of each set, first part of each set and the end, n-grams, part of each n-gram,
+        whether a part is filled, equal parts that a set has with a linked one less its empty parts)
         """
         sizes = np.diff(begins)
         own = np.searchsorted(self.starts, sizes, "right") - 1
@@ -105,35 +106,57 @@ class Bands:
             taken = parts[row_of] > 0
             mine, row_of = grams[taken], row_of[taken]
             place = base[row_of] + ((mine >> np.uint64(24)) % parts[row_of].astype(np.uint64)).astype(np.int64)
-            low, high = (np.bincount(place, x.astype(float), base[-1]).astype(np.uint64) for x in (mine & np.uint64(0xFFFFFFFF), mine >> np.uint64(32)))
             filled = np.bincount(place, minlength=base[-1]) > 0
-            row = np.repeat(np.arange(len(sizes)), parts)
-            empty = np.bincount(row, ~filled, len(sizes)).astype(np.int64)
+            empty = parts - np.diff(np.concatenate([[0], np.cumsum(filled)])[base])
             equal = np.zeros(len(sizes), np.int64)
             equal[rows] = self.equal[band[rows]]
+            yield band, base, mine, place, filled, equal - empty
+
+    def tokens(self, grams: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(row, token) for the sets' own and next larger band; the last bit of a token is that of its band.
+
+        Empty parts are alike everywhere and make no tokens, but for a set with so many of them
+        that it might have no other part in common with a linked set.
+        """
+        for band, base, mine, place, filled, sure in self.dealt(grams, begins):
+            low, high = (np.bincount(place, x.astype(float), base[-1]).astype(np.uint64) for x in (mine & np.uint64(0xFFFFFFFF), mine >> np.uint64(32)))
+            row = np.repeat(np.arange(len(band)), np.diff(base))
             number = (np.arange(base[-1]) - base[row]).astype(np.uint64)
             token = mix(mix(low + (high << np.uint64(21))) + mix(high) + mix(number * np.uint64(4096) + band[row].astype(np.uint64)))
-            keep = filled | (empty[row] >= equal[row])
+            token = token & ~np.uint64(1) | (band[row] & 1).astype(np.uint64)
+            keep = filled | (sure[row] <= 0)
             yield row[keep], token[keep].view(np.int64)
 
+    def needs(self, grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Tokens that a set has in common with a linked one at least: for tokens of even bands, then of odd ones."""
+        out = np.ones((2, len(begins) - 1), np.int64)
+        for band, base, *_, sure in self.dealt(grams, begins):
+            rows = np.flatnonzero(np.diff(base))
+            out[band[rows] & 1, rows] = np.maximum(sure[rows], 1)
+        return out
+
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
 
-def described(texts: DataFrame, n: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every text; set_id is null without words."""
+def described(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, set_id, even, odd) of every text; set_id is null without words.
+
+    ``even`` and ``odd`` are the tokens of such bands that the set shares with a linked one at least.
+    """
+    names = ["doc_id", "n_shingles", "set_id", "even", "odd"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(percent)
         for batch in batches:
-            sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            found = [np.zeros((4, 0), np.int64)]
             for grams, begins in ngram_sets(batch.column(1), n):
-                sizes.append(np.diff(begins))
-                ids.append(set_ids(grams, begins))
-            size = np.concatenate(sizes)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(np.concatenate(ids), mask=size == 0)], ["doc_id", "n_shingles", "set_id"])
+                found.append(np.vstack([np.diff(begins), set_ids(grams, begins), bands.needs(grams, begins)]))
+            size, ids, even, odd = np.hstack(found)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(ids, mask=size == 0), pa.array(even), pa.array(odd)], names)
 
-    return texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
+    return texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(describe, "doc_id long, n_shingles long, set_id long, even long, odd long")
 
 
 def tokenized(texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -201,6 +224,13 @@ def linked(work: Workspace, name: str, pairs: DataFrame, sets: DataFrame, percen
     return work.save(compared.where(both * 100 >= (either - both) * percent).select("src", "dst"), name)
 
 
+def token_rich(matrix: DataFrame, known: DataFrame) -> DataFrame:
+    """(set_id, doc_id) of the sets with as many tokens in the matrix as a link needs, and the first text of each."""
+    of_band = lambda odd: F.count_if(F.col("token").bitwiseAND(F.lit(1)) == odd)
+    held = matrix.groupBy("set_id").agg(of_band(0).alias("n_even"), of_band(1).alias("n_odd"))
+    return known.join(held, "set_id").where("n_even >= even OR n_odd >= odd").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+
+
 def likely_pairs(matrix: DataFrame) -> DataFrame:
     """For each set up to two others that share most tokens with it, among the richest set of each token.
 
@@ -286,12 +316,12 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
     """
     work = Workspace(docs.sparkSession, "overlap")
     texts = _texts(docs, id_col, text_col)
-    known = work.save(described(texts, n), "documents")
+    known = work.save(described(texts, n, percent), "documents")
 
     by_token = Window.partitionBy("token")
     several = tokenized(texts, n, percent).withColumns({"low": F.min("set_id").over(by_token), "high": F.max("set_id").over(by_token)}).where("low <> high")
     matrix = work.save(several.select("token", "set_id").distinct(), "matrix")
-    compared = work.save(known.join(matrix.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared")
+    compared = work.save(token_rich(matrix, known), "compared")
     one_each = compared.count()
     wanted = small(compared.select("doc_id"), one_each, 8)
     sets = gram_arrays(texts.join(wanted, "doc_id", "left_semi"), n)
@@ -299,7 +329,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
         sets = sets.groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("size", "bits", "grams")])
     sets = work.save(sets, "sets")
 
-    likely = linked(work, "likely", likely_pairs(matrix), sets, percent)
+    likely = linked(work, "likely", likely_pairs(matrix.join(small(compared.select("set_id"), one_each, 8), "set_id", "left_semi")), sets, percent)
     work.drop("matrix")
     groups = connected_components(likely.select(F.explode(F.array("src", "dst")).alias("node")), likely)
     grouped = work.save(in_groups(rarest(sets, percent), groups, percent), "groups")
@@ -307,7 +337,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, n: int = 5, perc
     edges = likely.unionByName(between)
 
     roots = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
-    rooted = work.save(known.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("component", "set_id")).drop("component", "set_id"), "rooted")
+    rooted = work.save(known.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("component", "set_id")).select("doc_id", "n_shingles", "root"), "rooted")
     first = work.save(rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first")
     return rooted.join(small(first, first.count(), 16), "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 

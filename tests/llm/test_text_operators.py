@@ -225,3 +225,21 @@ def test_language_on_held_out_texts(spark, data_dir, odd, none):
     assert (found.lang == found.p.map(lambda p: p["lang"])).mean() > 0.97
     assert {r[0]: r[1] for r in odd.select("doc_id", predict(F.col("text")).lang).where("doc_id IN (1, 2, 3, 11)").collect()}.items() >= {1: "und", 2: "und", 3: "und"}.items()
     assert none.select(predict(F.col("text"))).count() == 0
+
+
+def test_linked_sets_share_the_tokens_they_need():
+    # Made-up sets of numbers: each pair differs in as many of them as the similarity allows.
+    random, bands = np.random.default_rng(1), overlap.Bands(80)
+    for size in [1, 2, 5, 9, 10, 40, 333, 2000]:
+        for _ in range(20):
+            both = random.integers(0, 1 << 63, size, np.uint64)
+            extra = random.integers(0, 1 << 63, size // 4, np.uint64)
+            cut = random.integers(0, len(extra) + 1)
+            pair = [np.sort(np.concatenate([both, part])) for part in (extra[:cut], extra[cut:])]
+            grams, begins = np.concatenate(pair), np.cumsum([0, len(pair[0]), len(pair[1])])
+            held = [set(), set()]
+            for row, token in bands.tokens(grams, begins):
+                for k in (0, 1):
+                    held[k] |= set(token[row == k].tolist())
+            shared, needs = held[0] & held[1], bands.needs(grams, begins)
+            assert any(all(sum(t & 1 == odd for t in shared) >= needs[odd, k] for k in (0, 1)) for odd in (0, 1))
