@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,8 @@ WORD = re.compile(r"[^\W\d_]+")
 CONTEXT = 40
 #: Contexts that a word needs, and the part of an entity's information that it must give.
 LEAST_CONTEXTS, DISCLOSURE = 3, 0.8
+#: One text in so many is looked at first, to set common words aside.
+FIRST_PART = 16
 #: Terms that go to every executor at a time.
 TERM_BLOCK = 200_000
 
@@ -150,13 +153,11 @@ def _blocks(terms: DataFrame) -> list[list[tuple]]:
     return [[tuple(r) for r in terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k).collect()] for k in range(blocks)]
 
 
-def learn_terms(docs: DataFrame, text_col: str, workspace) -> list[list[str]]:
-    """Blocks of disclosing terms: their information about an entity reaches ``DISCLOSURE`` of its own."""
-    candidates = workspace.save(disclosing_terms(docs, text_col), "candidates")
-    chosen: list[list[str]] = []
-    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-    for block in _blocks(candidates):
-        shared = docs.sparkSession.sparkContext.broadcast(dict(block))
+def rare_enough(texts: DataFrame, candidates: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Stores the candidates (term, most) that stand in no more than ``most`` different contexts of the texts."""
+    kept, blocks = [], _blocks(candidates)
+    for k, block in enumerate(blocks):
+        shared = texts.sparkSession.sparkContext.broadcast(dict(block))
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             most = shared.value
@@ -170,13 +171,29 @@ def learn_terms(docs: DataFrame, text_col: str, workspace) -> list[list[str]]:
                                 seen[word].add(around)
                                 if len(seen[word]) > most[word]:  # too many already, whatever other texts hold
                                     open_terms.remove(word)
+                                    seen[word] = {None}
             held = [(term, around) for term, found in seen.items() for around in found]
             yield pa.RecordBatch.from_arrays([pa.array([h[0] for h in held], pa.string()), pa.array([h[1] for h in held], pa.int64())], ["term", "around"])
 
-        different = texts.mapInArrow(count, "term string, around long").distinct().groupBy("term").agg(F.count("*").alias("n"))
-        telling = different.join(candidates, "term").where("n <= most").select("term")
-        chosen += [[term for term, in rows] for rows in _blocks(workspace.save(telling, f"terms-{len(chosen)}"))]
-    return chosen
+        different = texts.mapInArrow(count, "term string, around long").distinct().groupBy("term").agg(F.count("*").alias("n"), F.bool_or(F.col("around").isNull()).alias("many"))
+        common = different.join(candidates, "term").where("many OR n > most").select("term")
+        own = F.pmod(F.xxhash64("term"), F.lit(len(blocks))) == k
+        kept.append(work.save(candidates.where(own).join(common, "term", "left_anti"), f"{name}-{k}"))
+    return reduce(DataFrame.unionByName, kept) if kept else candidates
+
+
+def learn_terms(docs: DataFrame, text_col: str, workspace: Workspace) -> list[list[str]]:
+    """Blocks of disclosing terms: their information about an entity reaches ``DISCLOSURE`` of its own.
+
+    A part of the texts is enough to show that a word has too many contexts, as most words near
+    entities do. The others are counted in all texts.
+    """
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
+    candidates = workspace.save(disclosing_terms(docs, text_col), "candidates")
+    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0)
+    for name, looked_at in (("first", part), ("terms", texts)):
+        candidates = rare_enough(looked_at, candidates, workspace, name)
+    return [[term for term, _ in rows] for rows in _blocks(candidates)]
 
 
 def personal_spans(spark: SparkSession, terms: list[list[str]] | None = None):
