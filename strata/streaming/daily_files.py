@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from strata.sources.extracts import DAY
 from strata.sources.fs import Files
 from strata.sources.store import TableStore
 
-DayHandler = Callable[[date, DataFrame], None]
+#: Applies complete days, given in order, whose lines the second argument reads.
+DaysHandler = Callable[[list[date], Callable[[date], DataFrame]], None]
 
 
 def text_schema(columns: list[str], with_day: bool = True) -> T.StructType:
@@ -50,10 +52,10 @@ def run_day_stream(
     markers: str,
     checkpoint: str,
     read_day: Callable[[date], DataFrame],
-    on_day: DayHandler,
+    on_days: DaysHandler,
     stop_after_day: date | None = None,
 ) -> None:
-    """Drain the folder ``markers``, calling ``on_day`` with all lines of each complete day in order.
+    """Drain the folder ``markers``, handing the days that are complete to ``on_days``, in order.
 
     ``stop_after_day`` stops the query right after that day is applied, before
     its micro-batch is committed, as an operator stopping the job would.
@@ -63,15 +65,19 @@ def run_day_stream(
     delivered = replay.progress_for(store, "deliveries")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        ready: list[date] = []
         for text, marker in sorted(map(tuple, batch.collect())):  # a line for each day
             day, key = date.fromisoformat(text.strip()), f"{markers.rsplit('/', 1)[-1]}_{text.strip()}"
             first = delivered.get(key)
             if first is not None and first["marker"] != marker:
+                on_days(ready, read_day)
                 raise ValueError(f"{day} was delivered by {first['marker']} and again by {marker}")
             delivered.put(key, {"marker": marker})
-            on_day(day, read_day(day))
-            if stop_after_day is not None and day == stop_after_day:
+            ready.append(day)
+            if day == stop_after_day:
+                on_days(ready, read_day)
                 raise StreamStopped(f"stopped after {day}")
+        on_days(ready, read_day)
 
     query = (
         spark.readStream.text(markers).select("value", F.col("_metadata.file_name"))
@@ -108,32 +114,33 @@ def parquet_day_stream(spark: SparkSession, landing: str, columns: list[str], fi
 
 # -- retail orders -----------------------------------------------------------
 
-def retail_day_handler(store: TableStore, entity: RetailEntity, after: Callable[[date], None] | None = None) -> DayHandler:
-    """Apply one day's lines: raw load at 00:00, stage run at 01:00, each once."""
+def _applied(progress: replay.Progress, entity: RetailEntity | HospitalEntity) -> Callable[[date], bool]:
+    return lambda day: progress.get(f"{day}_{entity.name}") is not None
+
+
+def retail_days_handler(store: TableStore, entity: RetailEntity, after: Callable[[date], None] | None = None) -> DaysHandler:
+    """Apply the lines of each day: raw load at 00:00, stage run at 01:00, each once."""
     progress = replay.progress_for(store, "stream")
 
-    def on_day(day: date, lines: DataFrame) -> None:
-        key = f"{day}_{entity.name}"
-        if progress.get(key) is not None:
-            return
-        ctx = load_context(day)
-        if not store.has_tag(steps.RAW, entity.name, ctx.tag):
-            steps.publish_raw(store, entity.name, steps.retail_raw_frame(lines, entity, ctx), ctx)
-        result = replay.retail_stage_step(store, entity, day)
-        if after is not None:
-            after(day)
-        progress.put(key, result.as_dict())
+    def on_days(days: list[date], read_day: Callable[[date], DataFrame]) -> None:
+        days = list(filterfalse(_applied(progress, entity), days))
+        for day in days:
+            ctx = load_context(day)
+            if not store.has_tag(steps.RAW, entity.name, ctx.tag):
+                steps.publish_raw(store, entity.name, steps.retail_raw_frame(read_day(day), entity, ctx), ctx)
+        for result in steps.stage_days(store, entity, days) if days else []:
+            if after is not None:
+                after(result.extract_date)
+            progress.put(f"{result.extract_date}_{entity.name}", result.as_dict())
 
-    return on_day
+    return on_days
 
 
 def publish_status_counts(store: TableStore, day: date) -> None:
-    """Replace the live per-status counts of the orders stage."""
-    stage = store.read(steps.STAGE, ORDERS.name)
-    if stage is None:
-        return
+    """Replace the live per-status counts by those of the orders stage after ``day``."""
     tag = stage_context(day).tag
-    if store.has_tag("quality", "orders_status_counts", tag):
+    stage = store.read(steps.STAGE, ORDERS.name, as_of=tag)
+    if stage is None or store.has_tag("quality", "orders_status_counts", tag):
         return
     counts = stage.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
     store.publish(counts, "quality", "orders_status_counts", tag)
@@ -144,7 +151,7 @@ def stream_orders_stage(
 ) -> DataFrame:
     """Keep the orders stage current from the days that complete in ``landing``."""
     configure_session(spark)
-    handler = retail_day_handler(store, ORDERS, after=lambda d: publish_status_counts(store, d))
+    handler = retail_days_handler(store, ORDERS, after=lambda d: publish_status_counts(store, d))
     read_day = parquet_day(spark, landing, [f.name for f in ORDERS.business_fields])
     run_day_stream(store, markers, checkpoint, read_day, handler, stop_after_day)
     df = store.read(steps.STAGE, ORDERS.name)
@@ -158,22 +165,21 @@ def status_counts(spark: SparkSession, store: TableStore) -> DataFrame:
 
 # -- hospital charges --------------------------------------------------------
 
-def hospital_day_handler(store: TableStore, entity: HospitalEntity = CHARGES) -> DayHandler:
-    """Apply one day's charge lines: raw load, stage replacement, then the history snapshot."""
+def hospital_days_handler(store: TableStore, entity: HospitalEntity = CHARGES) -> DaysHandler:
+    """Apply the charge lines of each day: raw load, stage replacement, then the history snapshot."""
     progress = replay.progress_for(store, "stream")
 
-    def on_day(day: date, lines: DataFrame) -> None:
-        key = f"{day}_{entity.name}"
-        if progress.get(key) is not None:
-            return
-        ctx = load_context(day)
-        if not store.has_tag(steps.RAW, entity.name, ctx.tag):
-            steps.publish_raw(store, entity.name, steps.hospital_raw_frame(lines, entity, ctx), ctx)
-        result = replay.hospital_stage_step(store, entity, day)
-        replay.hospital_snapshot_step(store, day)
-        progress.put(key, result.as_dict())
+    def on_days(days: list[date], read_day: Callable[[date], DataFrame]) -> None:
+        days = list(filterfalse(_applied(progress, entity), days))
+        for day in days:
+            ctx = load_context(day)
+            if not store.has_tag(steps.RAW, entity.name, ctx.tag):
+                steps.publish_raw(store, entity.name, steps.hospital_raw_frame(read_day(day), entity, ctx), ctx)
+        for result in steps.stage_days(store, entity, days) if days else []:
+            replay.hospital_snapshot_step(store, result.extract_date)
+            progress.put(f"{result.extract_date}_{entity.name}", result.as_dict())
 
-    return on_day
+    return on_days
 
 
 def stream_charges_history(
@@ -182,7 +188,7 @@ def stream_charges_history(
     """Keep the charge stage and its type-2 history current from the days that complete in ``landing``."""
     configure_session(spark)
     read_day = parquet_day(spark, landing, list(CHARGES.columns))
-    run_day_stream(store, markers, checkpoint, read_day, hospital_day_handler(store), stop_after_day)
+    run_day_stream(store, markers, checkpoint, read_day, hospital_days_handler(store), stop_after_day)
     return steps.read_history(store, replay.HOSPITAL_HISTORY, stage_schema=CHARGES.raw_schema)
 
 
@@ -231,20 +237,16 @@ def stream_dedup(spark: SparkSession, landing: str, columns: list[str], store: T
 
 # -- raw ingestion of landed CSV files -----------------------------------------
 
-def ingest_handler(store: TableStore, entity) -> DayHandler:
-    """Load one landed file into the raw layer, once."""
+def ingest_handler(store: TableStore, entity) -> DaysHandler:
+    """Load each landed file into the raw layer, once."""
+    raw_frame = steps.retail_raw_frame if isinstance(entity, RetailEntity) else steps.hospital_raw_frame
 
-    def on_day(day: date, lines: DataFrame) -> None:
-        ctx = load_context(day)
-        if store.has_tag(steps.RAW, entity.name, ctx.tag):
-            return
-        if isinstance(entity, RetailEntity):
-            frame = steps.retail_raw_frame(lines, entity, ctx)
-        else:
-            frame = steps.hospital_raw_frame(lines, entity, ctx)
-        steps.publish_raw(store, entity.name, frame, ctx)
+    def on_days(days: list[date], read_day: Callable[[date], DataFrame]) -> None:
+        for ctx, day in [(load_context(d), d) for d in days]:
+            if not store.has_tag(steps.RAW, entity.name, ctx.tag):
+                steps.publish_raw(store, entity.name, raw_frame(read_day(day), entity, ctx), ctx)
 
-    return on_day
+    return on_days
 
 
 def ingest_receipts(spark: SparkSession, store: TableStore, entities) -> DataFrame:
