@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,15 +104,6 @@ def parquet_day(spark: SparkSession, landing: str, columns: list[str]) -> Callab
     return lambda day: spark.read.schema(text_schema(columns, False)).parquet(f"{landing}/{DAY}={day.isoformat()}")
 
 
-def parquet_day_stream(spark: SparkSession, landing: str, columns: list[str], files_per_trigger: int = 2) -> DataFrame:
-    """New day files under ``landing`` (partitioned by ``extract_date``), all columns text."""
-    return (
-        spark.readStream.schema(text_schema(columns))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
-
-
 # -- retail orders -----------------------------------------------------------
 
 def _applied(progress: replay.Progress, entity: RetailEntity | HospitalEntity) -> Callable[[date], bool]:
@@ -196,39 +188,35 @@ def stream_charges_history(
 
 def line_identity(columns: list[str]) -> F.Column:
     """A fixed-size identity of a line; JSON keeps NULL apart from any text."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
-def dedup_handler(store: TableStore, columns: list[str], name: str) -> Callable[[DataFrame, int], None]:
-    """Keep each distinct line once, with its first day; state is one row per distinct line."""
+def dedup_handler(store: TableStore, columns: list[str], name: str) -> DaysHandler:
+    """Keep each distinct line once, with its first day; state is one row per distinct line.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id:012d}"
-        if store.has_tag("stream", name, tag):
+    All days that are ready are compared with the state at once, so it is read once for them.
+    """
+
+    def on_days(days: list[date], read_day: Callable[[date], DataFrame]) -> None:
+        if not days or store.has_tag("stream", name, load_context(days[-1]).tag):
             return
+        lines = reduce(DataFrame.unionByName, [read_day(d).withColumn(DAY, F.lit(d)) for d in days])
         firsts = (
-            batch.withColumn("line_id", line_identity(columns))
+            lines.withColumn("line_id", line_identity(columns))
             .groupBy("line_id")
             .agg(F.min(DAY).alias("first_seen"), *[F.first(c).alias(c) for c in columns])
         )
         seen = store.read("stream", name)
         if seen is not None:
             firsts = firsts.join(seen.select("line_id"), "line_id", "left_anti")
-        store.publish(firsts.select("line_id", *columns, "first_seen"), "stream", name, tag, mode="append")
+        store.publish(firsts.select("line_id", *columns, "first_seen"), "stream", name, load_context(days[-1]).tag, mode="append")
 
-    return process
+    return on_days
 
 
-def stream_dedup(spark: SparkSession, landing: str, columns: list[str], store: TableStore, checkpoint: str, name: str) -> DataFrame:
-    """Distinct lines of the stream with the day each was first seen."""
-    stream = parquet_day_stream(spark, landing, columns)
-    query = (
-        stream.writeStream.foreachBatch(dedup_handler(store, columns, name))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def stream_dedup(spark: SparkSession, landing: str, markers: str, columns: list[str], store: TableStore, checkpoint: str, name: str) -> DataFrame:
+    """Distinct lines of the days that complete in ``landing``, with the day each was first seen."""
+    run_day_stream(store, markers, checkpoint, parquet_day(spark, landing, columns), dedup_handler(store, columns, name))
     df = store.read("stream", name)
     if df is None:
         return spark.createDataFrame([], text_schema(columns, False).add("first_seen", T.DateType()))

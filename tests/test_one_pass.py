@@ -48,3 +48,13 @@ def test_streamed_days_are_merged_at_once_and_counted_each(spark, source):
     assert writes(store) == 1
     counts = [dict(map(tuple, store.read("quality", "orders_status_counts", c.tag).collect())) for c in store.commits("quality", "orders_status_counts")]
     assert counts == [{"PLACED": 2}, {"PLACED": 1, "SHIPPED": 1}, {"PLACED": 2, "SHIPPED": 1}]
+
+
+def test_distinct_lines_compare_waiting_days_with_the_state_once(spark, source):
+    store = TableStore(spark, f"{source}/distinct")
+    for days in ((2, 3), (1,)):
+        land(spark, source, days)
+        found = daily_files.stream_dedup(spark, f"{source}/landing", f"{source}/complete", FIELDS, store, f"{source}/checkpoint", "lines")
+    assert len(store.commits("stream", "lines")) == 2
+    assert sorted((r.order_id, r.order_status, r.first_seen.day) for r in found.collect()) == [
+        ("o1", "PLACED", 1), ("o1", "SHIPPED", 2), ("o2", "PLACED", 2), ("o3", "PLACED", 3)]
