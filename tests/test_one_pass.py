@@ -58,3 +58,8 @@ def test_distinct_lines_compare_waiting_days_with_the_state_once(spark, source):
     assert len(store.commits("stream", "lines")) == 2
     assert sorted((r.order_id, r.order_status, r.first_seen.day) for r in found.collect()) == [
         ("o1", "PLACED", 1), ("o1", "SHIPPED", 2), ("o2", "PLACED", 2), ("o3", "PLACED", 3)]
+
+
+def test_a_restart_writes_stage_once_more(spark, source):
+    assert retail.retail_restart_after_stop(spark, source, date(2024, 3, 2)).count() == 3
+    assert writes(replay.store_for(spark, source, "retail-restart-2024-03-02-stage_write")) == 2
