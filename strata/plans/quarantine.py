@@ -69,8 +69,8 @@ def retail_orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders staged line by line: the set-aside lines with the reason for each.
 
     Each day's split depends only on its own file, so all days are split
-    concurrently; the stage runs then follow in day order. The merged stage
-    table is a side output in the same warehouse.
+    concurrently; the stage runs of all days then follow in one pass. The merged
+    stage table is a side output in the same warehouse.
     """
     store = replay.store_for(spark, source_dir, "retail-quarantine")
     progress = replay.progress_for(store, "quarantine")
@@ -82,11 +82,11 @@ def retail_orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
             quarantine_split(spark, source_dir, store, ORDERS, day)
             progress.put(key, {"day": day.isoformat()})
 
-    replay.run_parallel(split, [d for d in days if progress.get(f"{d}_{ORDERS.name}") is None], True)
-    for day in days:
-        key = f"{day}_{ORDERS.name}"
-        if progress.get(key) is None:
-            progress.put(key, replay.retail_stage_step(store, ORDERS, day).as_dict())
+    pending = [d for d in days if progress.get(f"{d}_{ORDERS.name}") is None]
+    replay.run_parallel(split, pending, True)
+    if pending:
+        for result in steps.stage_days(store, ORDERS, pending):
+            progress.put(f"{result.extract_date}_{ORDERS.name}", result.as_dict())
     df = store.read("quality", f"{ORDERS.name}_quarantine")
     return df if df is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
 

@@ -63,3 +63,8 @@ def test_distinct_lines_compare_waiting_days_with_the_state_once(spark, source):
 def test_a_restart_writes_stage_once_more(spark, source):
     assert retail.retail_restart_after_stop(spark, source, date(2024, 3, 2)).count() == 3
     assert writes(replay.store_for(spark, source, "retail-restart-2024-03-02-stage_write")) == 2
+
+
+def test_the_quarantine_merges_all_days_at_once(spark, source):
+    assert quarantine.quarantine_stage(spark, source).count() == 3
+    assert writes(replay.store_for(spark, source, "retail-quarantine")) == 1
