@@ -38,7 +38,10 @@ NUMERIC_FEATURES = [
 
 
 def order_line_features(lines: DataFrame) -> DataFrame:
-    """Order lines with their label (or NULL) and numeric features."""
+    """Order lines with their label (or NULL) and numeric features, without their other columns.
+
+    Only lines and keys that are repeated are joined back, so the joins move few and narrow rows.
+    """
     tokens = list(MISSING_TOKENS)
     missing = sum(F.when(F.col(c).isNull() | (F.col(c) == ""), 1).otherwise(0) for c in TEXT_COLUMNS)
     token_count = sum(F.when(F.col(c).isin(*tokens), 1).otherwise(0) for c in TEXT_COLUMNS)
@@ -56,7 +59,9 @@ def order_line_features(lines: DataFrame) -> DataFrame:
     label = F.lower(F.trim("dq_flag"))
     ordered = F.col("order_date").try_cast("timestamp_ntz")
     base = lines.select(
-        "*",
+        "order_id", DAY, "order_date", "total_amount", "dq_flag",
+        # A line's identity: JSON keeps NULL apart from any text, so equal hashes mean equal lines.
+        F.unhex(F.sha2(F.to_json(F.struct(*lines.columns)), 256)).alias("line_id"),
         F.when(label.isin(*ACCEPTED_DQ_FLAGS), label).alias("label_text"),
         missing.cast("double").alias("missing_values"),
         token_count.cast("double").alias("token_values"),
@@ -68,15 +73,13 @@ def order_line_features(lines: DataFrame) -> DataFrame:
         F.coalesce("source_system", F.lit("(none)")).alias("source"),
         F.coalesce("payment_method", F.lit("(none)")).alias("payment"),
     )
-    # A line's identity: JSON keeps NULL apart from any text, so equal hashes mean equal lines.
-    base = base.withColumn("line_id", F.sha2(F.to_json(F.struct(*lines.columns)), 256))
-    copies = base.groupBy("line_id").agg(F.count(F.lit(1)).cast("double").alias("line_copies"))
+    copies = base.groupBy("line_id").agg(F.count(F.lit(1)).cast("double").alias("line_copies")).where("line_copies > 1")
     key_lines = base.where(F.col("order_id").isNotNull()).groupBy(DAY, "order_id").agg(
         F.count(F.lit(1)).cast("double").alias("key_lines")
-    )
-    out = base.join(copies, "line_id", "left")
-    out = out.join(key_lines, [DAY, "order_id"], "left").withColumn("key_lines", F.coalesce("key_lines", F.lit(0.0)))
-    return out
+    ).where("key_lines > 1")
+    out = base.join(copies, "line_id", "left").join(key_lines, [DAY, "order_id"], "left").drop("line_id")
+    once = F.when(F.col("order_id").isNull(), 0.0).otherwise(1.0)
+    return out.withColumns({"line_copies": F.coalesce("line_copies", F.lit(1.0)), "key_lines": F.coalesce("key_lines", once)})
 
 
 def _pipeline() -> Pipeline:

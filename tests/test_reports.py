@@ -7,7 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 import pytest
 
-from strata.plans import hospital, identity, profiling, reports, retail, sketches
+from pyspark.sql import functions as F
+
+from strata.plans import hospital, identity, learning, profiling, reports, retail, sketches
+from strata.plans.entities import ORDERS
 
 
 @pytest.fixture(scope="module")
@@ -199,3 +202,15 @@ def test_classifier_not_worse_than_majority_on_held_out_lines(spark, mid):
     scored = frame(learning.dq_flag_classifier(spark, mid))
     assert set(scored.predicted_flag) <= {"valid", "invalid", "duplicate"}
     assert scored.confidence.between(0, 1).all()
+
+
+def test_repeated_lines_and_keys_are_counted_in_narrow_features(spark):
+    # Made-up lines: one comes twice, its order has a third line; two lines without an order are alike.
+    lines = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), (None, "x"), (None, "x")]
+    fields = [f.name for f in ORDERS.business_fields]
+    df = spark.createDataFrame(lines, "order_id string, order_status string")
+    df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in fields], F.lit("2024-03-01").cast("date").alias("extract_date"))
+    found = learning.order_line_features(df)
+    assert not {"product_id", "customer_id", "line_id"} & set(found.columns)
+    assert sorted((r.order_id or "", r.line_copies, r.key_lines) for r in found.collect()) == [
+        ("", 2, 0), ("", 2, 0), ("a", 1, 3), ("a", 2, 3), ("a", 2, 3), ("b", 1, 1)]
