@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import quarantine, replay, retail
-from strata.plans.entities import ORDERS, RETAIL
+from strata.plans.entities import CHARGES, ORDERS, RETAIL
 from strata.sources.fs import Files
 from strata.sources.store import TableStore
 from strata.streaming import daily_files
@@ -68,3 +68,10 @@ def test_a_restart_writes_stage_once_more(spark, source):
 def test_the_quarantine_merges_all_days_at_once(spark, source):
     assert quarantine.quarantine_stage(spark, source).count() == 3
     assert writes(replay.store_for(spark, source, "retail-quarantine")) == 1
+
+
+def test_the_hospital_replay_merges_all_days_at_once(spark, data_dir, scratch):
+    store = TableStore(spark, scratch)
+    replay.replay_hospital(spark, f"{data_dir}/sf0.001", store, entities=(CHARGES,), snapshot=False)
+    commits = store.commits("stage", CHARGES.name)
+    assert len(commits) > 1 and len({c.path for c in commits}) == 1
