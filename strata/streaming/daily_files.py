@@ -167,8 +167,9 @@ def hospital_days_handler(store: TableStore, entity: HospitalEntity = CHARGES) -
             ctx = load_context(day)
             if not store.has_tag(steps.RAW, entity.name, ctx.tag):
                 steps.publish_raw(store, entity.name, steps.hospital_raw_frame(read_day(day), entity, ctx), ctx)
-        for result in steps.stage_days(store, entity, days) if days else []:
-            replay.hospital_snapshot_step(store, result.extract_date)
+        results = steps.stage_days(store, entity, days) if days else []
+        replay.hospital_snapshots(store, days)
+        for result in results:
             progress.put(f"{result.extract_date}_{entity.name}", result.as_dict())
 
     return on_days
