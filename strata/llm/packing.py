@@ -14,7 +14,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -31,28 +30,61 @@ from strata.llm.tokens import MEMORY_BYTES, byte_batches, load_tokenizer, tokeni
 
 #: Unicode white space, as the tokenizer's own split pattern knows it.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: White space and the word after it: a byte-level tokenizer never joins tokens across the end of a word.
-UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: White space and the word after it: a byte-level tokenizer never joins tokens across the end of a word,
+#: nor from letters or digits to a symbol, so a word is one unit whatever stands behind it.
+UNIT = re.compile(rf"[{WHITE}]*(?:[0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af]++(?=[!-&(-/:-@\[-`{{-~])|[^{WHITE}]+)|[{WHITE}]+")
+#: Characters of new words that are encoded as one text, which costs less than a text for each.
+JOINED = 1 << 14
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, {content}, part int, number long"
 
 
 class UnitIds:
-    """Token ids, as little-endian unsigned 32-bit numbers, of the units that this worker has met."""
+    """Token ids, as little-endian unsigned 32-bit numbers, of the units that this worker has met.
+
+    When half the memory is full, its units become the earlier ones, of which those that occur
+    again are taken over and the others, mostly words met once, are forgotten.
+    """
 
     def __init__(self, source: str):
         self.tokenizer = load_tokenizer(source)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.size = 0
+        names = self.tokenizer.get_vocab()  # a character for each byte, but for added tokens
+        added = {k: len(token.content.encode()) for k, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.widths = np.zeros(max(names.values(), default=0) + 1, np.int64)
+        for name, k in names.items():
+            self.widths[k] = added.get(k, len(name))
+
+    def keep(self, unit: str, ids: bytes) -> None:
+        self.known[unit] = ids
+        self.size += len(unit) + len(ids) + 180
+
+    def learn(self, units: set[str]) -> None:
+        """Encodes new units: words with white space before them as one text, which is cut by the bytes of its tokens."""
+        words = [unit for unit in units if unit[0] == " " and not unit[-1].isspace()]
+        for batch in byte_batches(words, JOINED):
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(batch)], add_special_tokens=False)[0].ids, "<u4")
+            reached, ends = np.cumsum(self.widths[ids]), np.cumsum([len(unit.encode()) for unit in batch])
+            if np.isin(ends, reached).all():  # else the tokenizer changes texts, and each unit is encoded alone
+                cuts = [0, *(4 * np.searchsorted(reached, ends, "right")).tolist()]
+                joined = ids.tobytes()
+                for unit, start, end in zip(batch, cuts, cuts[1:]):
+                    self.keep(unit, joined[start:end])
+        for batch in byte_batches(units.difference(self.known)):
+            for unit, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                self.keep(unit, np.array(found.ids, "<u4").tobytes())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [UNIT.findall(text or "") for text in texts]
-        if self.size > MEMORY_BYTES:
-            self.known, self.size = {}, 0
-        for batch in byte_batches(set().union(*split).difference(self.known)):
-            for unit, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                self.known[unit] = ids = struct.pack(f"<{len(found.ids)}I", *found.ids)
-                self.size += len(unit) + len(ids) + 180
+        if self.size > MEMORY_BYTES // 2:
+            self.earlier, self.known, self.size = self.known, {}, 0
+        missing = set().union(*split).difference(self.known)
+        again = missing.intersection(self.earlier)
+        for unit in again:
+            self.keep(unit, self.earlier[unit])
+        self.learn(missing - again)
         return [b"".join(map(self.known.__getitem__, units)) for units in split]
 
 

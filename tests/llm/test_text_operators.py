@@ -46,6 +46,25 @@ def test_packing_is_a_round_trip_without_gaps(odd, none, documents):
     assert packing.pack(none, "doc_id", "text", BYTE_BPE).count() == 0
 
 
+def test_new_words_take_few_calls_of_the_tokenizer():
+    # Made-up texts: every word is new, symbols stand beside words, and the memory overflows many times.
+    texts = [" ".join(f"w{k * 977 + i:x}{mark}" for i, mark in enumerate(["", ",", "'s", ".é", "…,", "&'s", "<|endoftext|>", " \n", "&&&", "ß)"] * 40)) for k in range(12)]
+    with open(BYTE_BPE, encoding="utf-8") as f:
+        units = packing.UnitIds(f.read())
+    whole, encoded = units.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, batch, **options):
+            encoded.extend(batch)
+            return whole.encode_batch_fast(batch, **options)
+
+    units.tokenizer = Counting()
+    for text in texts:
+        units.size *= 1000
+        assert np.frombuffer(units.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert units.earlier and len(encoded) < 600  # of 4800 words
+
+
 def test_passages_equal_a_search_word_by_word(spark, odd, none, documents, data_dir):
     items = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").select("item_id", "text")
     items = items.union(spark.createDataFrame([(900, "Lazy dog!"), (901, None), (902, ""), (None, "the quick"), (900, "Lazy dog!")], items.schema))
