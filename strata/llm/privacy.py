@@ -37,8 +37,10 @@ WORD = re.compile(r"[^\W\d_]+")
 CONTEXT = 40
 #: Contexts that a word needs, and the part of an entity's information that it must give.
 LEAST_CONTEXTS, DISCLOSURE = 3, 0.8
-#: One text in so many is looked at first, to set common words aside.
-FIRST_PART = 16
+#: Texts that are looked at first, to set common words aside, and how many times as many come next.
+FIRST_TEXTS, MORE_TEXTS = 2048, 8
+#: Tasks that share the first texts: few, so that each meets enough contexts to set a common word aside by itself.
+FIRST_TASKS = 4
 #: Terms that go to every executor at a time.
 TERM_BLOCK = 200_000
 
@@ -185,14 +187,19 @@ def rare_enough(texts: DataFrame, candidates: DataFrame, work: Workspace, name:
 def learn_terms(docs: DataFrame, text_col: str, workspace: Workspace) -> list[list[str]]:
     """Blocks of disclosing terms: their information about an entity reaches ``DISCLOSURE`` of its own.
 
-    A part of the texts is enough to show that a word has too many contexts, as most words near
-    entities do. The others are counted in all texts.
+    A few texts are enough to show that a word has too many contexts, as most words near entities
+    do. The others are counted in ever more texts and at last in all. A word thus comes with few
+    more contexts than it may have, however large the corpus.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
     candidates = workspace.save(disclosing_terms(docs, text_col), "candidates")
-    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0)
-    for name, looked_at in (("first", part), ("terms", texts)):
-        candidates = rare_enough(looked_at, candidates, workspace, name)
+    place, total, looked_at = F.pmod(F.xxhash64("text"), F.lit(1 << 30)), docs.count(), FIRST_TEXTS
+    while 4 * looked_at < total:
+        part = texts.where(place < looked_at * (1 << 30) // total)
+        part = part.repartition(FIRST_TASKS) if looked_at == FIRST_TEXTS else part
+        candidates = rare_enough(part, candidates, workspace, f"terms-{looked_at}")
+        looked_at *= MORE_TEXTS
+    candidates = rare_enough(texts, candidates, workspace, "terms")
     return [[term for term, _ in rows] for rows in _blocks(candidates)]
 
 

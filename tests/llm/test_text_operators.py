@@ -169,6 +169,23 @@ def test_a_word_near_rare_entities_discloses_them(spark):
     assert privacy.learn_terms(df, "text", Workspace(spark, "privacy-test")) == [["zorblax"]]
 
 
+def test_common_words_are_set_aside_by_few_texts(spark, monkeypatch):
+    # Made-up texts: "zorblax" stands near one address only, "at" near all of them and in every other text.
+    texts = [f"ask zorblax {name} at boss@corp.example.com" for name in "today again first twice later".split()]
+    texts += [f"w{k} please write at p{k}@corp.example.com" for k in range(500)]
+    other = spark.range(80_000).select(F.concat(F.lit("please write at "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    df = spark.createDataFrame([(t,) for t in texts], "text string").union(other)
+    looks, count = [], privacy.rare_enough
+
+    def counted(texts, candidates, *names):
+        looks.append((texts.count(), {r.term for r in candidates.collect()}))
+        return count(texts, candidates, *names)
+
+    monkeypatch.setattr(privacy, "rare_enough", counted)
+    assert privacy.learn_terms(df, "text", Workspace(spark, "privacy-test")) == [["zorblax"]]
+    assert "at" in looks[0][1] and looks[0][0] < 3000 and "at" not in looks[-1][1] and looks[-1][0] == df.count()
+
+
 def test_shards_have_equal_bytes_and_no_gaps(odd, none, documents):
     table = documents.select("doc_id", F.crc32(F.col("text")).alias("content"), F.length("text").alias("n"), (F.octet_length("text") + 8).alias("size"))
     placed = sharding.kd_shards(table, ["n"], "content", "doc_id", "size", 6).toPandas()
