@@ -214,6 +214,17 @@ def test_quality_on_held_out_labels(spark, data_dir, odd, none):
     assert score(none.withColumn("quality", F.lit(1)), model).count() == 0
 
 
+def test_many_quality_rules_are_one_expression(spark):
+    rules = [(((name, k % 2 == 0, k / 7), ("digits", True, 0.1)), k / 10 - 2) for k in range(40) for name in quality.STATISTICS[:2]]
+    texts = [{name: (i * 3 + j) / 2 for j, name in enumerate(quality.STATISTICS)} | {"digits": i / 10} for i in range(6)]
+    df = spark.createDataFrame([(i, [t[name] for name in quality.STATISTICS]) for i, t in enumerate(texts)], "i int, statistics array<double>")
+    found = df.select("i", quality.QualityModel(0.5, rules).score(F.col("statistics")).alias("p"))
+    for i, p in rows(found, "i", "p"):
+        total = 0.5 + sum(w for rule, w in rules if all((texts[i][name] > bound) == above for name, above, bound in rule))
+        assert p == pytest.approx(1 / (1 + np.exp(-total)))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") == 1
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir, odd):
     score = lambda df, m: df.select("toxic", toxicity.toxicity_of(spark, m)(F.col("text")).alias("p"))
     model, found = held_out(spark, data_dir, toxicity.fit_toxicity, score, "toxic")
